@@ -23,7 +23,7 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: list[str], predicat
     """
     batch_keys = batch.select(*keys).distinct()
     if predicate is None:
-        kept = target.join(batch_keys, keys, "left_anti")
+        kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     else:
         cond = [target[k] == batch_keys[k] for k in keys]
         marked = target.join(batch_keys.withColumn("_hit", F.lit(True)), cond, "left")

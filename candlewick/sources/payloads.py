@@ -58,7 +58,7 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _day_is_good(entry: Column) -> Column:
     key, day = entry["k"], entry["v"]
-    checks = [key.rlike(ISO_DATE), F.try_to_date(key, F.lit("yyyy-MM-dd")).isNotNull(), day.isNotNull()]
+    checks = [key.rlike(ISO_DATE), F.try_to_date(key, "yyyy-MM-dd").isNotNull(), day.isNotNull()]
     checks += [is_decimal_text(day[k]) for k in MEASURE_KEYS.values()]
     cond = checks[0]
     for c in checks[1:]:

@@ -32,7 +32,7 @@ def pair_from_path(seed_file: Column) -> tuple[Column, Column]:
 
 
 def parse_iso_date(text: Column) -> Column:
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def type_seed_lines(lines: DataFrame) -> DataFrame:
@@ -72,10 +72,9 @@ def read_seed_lines(spark: SparkSession, root: str) -> DataFrame:
     """
     anchor = root.rstrip("/").split(":", 1)[-1] + "/"
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     rel = F.substring(F.col("path"), F.instr(F.col("path"), anchor) + len(anchor), 1 << 20)
