@@ -93,11 +93,14 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
             "_entries": entries,
         }
     )
-    # A date key repeated inside one body keeps its later copy.
-    days = F.filter(
+    # A date key repeated inside one body keeps its later copy.  Repeats are
+    # rare, so the pairwise scan runs only for bodies that have one.
+    later_copies = F.filter(
         F.col("_entries"),
         lambda x: ~F.exists(F.col("_entries"), lambda y: (y["k"] == x["k"]) & (y["i"] > x["i"])),
     )
+    repeats = F.size(F.array_distinct(F.transform(F.col("_entries"), lambda e: e["k"]))) < F.size(F.col("_entries"))
+    days = F.when(repeats, later_copies).otherwise(F.col("_entries"))
     is_object = F.col("_keys").isNotNull()
     structure_ok = (
         is_object & F.col("asset").isNotNull() & F.col("market").isNotNull() & F.col("_entries").isNotNull()
@@ -150,8 +153,11 @@ def payload_bars(payloads: DataFrame, require: str = "valid", keep: tuple[str, .
 
     Columns: the ``keep`` columns, then date, the five measures, asset, market.
     """
-    parsed = parse_payloads(payloads).filter(F.col(require))
-    exploded = parsed.select(*keep, "asset", "market", F.explode("days").alias("d"))
+    parsed = parse_payloads(payloads)
+    # Filtering on the generated column keeps the optimizer from pushing the
+    # verdict below the parse, which would re-run from_json for every use.
+    chosen = F.explode_outer(F.when(F.col(require), F.col("days"))).alias("d")
+    exploded = parsed.select(*keep, "asset", "market", chosen).filter(F.col("d").isNotNull())
     return exploded.select(*keep, *_bar_fields(F.col("d")), "asset", "market")
 
 
