@@ -42,6 +42,19 @@ def payload_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_payloads(load_payloads(spark, base_dir).select("payload_id", "body"))
 
 
+def payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payload ingestion would reject, with its pair, arrival time and reason.
+
+    The reason is the payload's outcome; a payload that parses but whose
+    asset code is too long, or whose body also carries a rate-limit note,
+    keeps that outcome as its reason.
+    """
+    p = parse_payloads(load_payloads(spark, base_dir))
+    rejected = F.explode_outer(F.when(~F.col("valid"), F.array(F.col("outcome")))).alias("reason")
+    rows = p.select("payload_id", "requested_asset", "requested_market", "received_at", rejected)
+    return rows.filter(F.col("reason").isNotNull())
+
+
 def payload_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads per arrival day and outcome (ok, rate-limited, error, empty, malformed)."""
     p = parse_payloads(load_payloads(spark, base_dir).select("received_at", "body"))

@@ -125,3 +125,15 @@ def test_approx_distinct_pairs(spark, base):
             assert got[d] == n, (d, got[d], n)
         else:
             assert abs(got[d] - n) <= max(1, 0.05 * n)
+
+
+def test_quarantine(spark, base):
+    rows = duckdb.sql(
+        f"SELECT payload_id, requested_asset, requested_market, received_at, body FROM '{base}/api_payloads.parquet'"
+    ).fetchall()
+    expected = []
+    for pid, asset, market, received_at, body in rows:
+        outcome, accepted, valid, *_ = read(body)
+        if not valid:
+            expected.append((pid, asset, market, received_at, outcome))
+    assert_same_rows(spark_rows(P.payload_quarantine(spark, base)), expected, label="quarantine")
