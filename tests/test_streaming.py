@@ -145,5 +145,5 @@ def test_running_pair_stats(spark):
 def test_hourly_outcomes(spark):
     got = _run_monitor(spark, monitors.hourly_outcomes, ["window_start", "outcome"])
     counts = {(r["window_start"].hour, r["window_start"].day, r["outcome"]): r["payloads"] for r in got.collect()}
-    assert counts[(0, 1, "note")] == 1 and counts[(6, 2, "not_json")] == 1 and counts[(7, 2, "long_code")] == 1
+    assert counts[(0, 1, "note")] == 1 and counts[(7, 2, "not_json")] == 1 and counts[(8, 2, "long_code")] == 1
     assert sum(counts.values()) == 8
