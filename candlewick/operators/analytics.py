@@ -227,15 +227,11 @@ def volume_spikes(df: DataFrame, n: int = 30, factor: float = 3.0) -> DataFrame:
 
 def latest_bar(df: DataFrame, as_of: Column) -> DataFrame:
     """Each pair's most recent bar, with days_stale = as_of − its date."""
-    last = F.max(F.struct(F.col("date").cast("date").alias("date"), "close", "volume"))
-    agg = df.groupBy(*PAIR).agg(last.alias("b"))
-    return agg.select(
-        *PAIR,
-        F.col("b.date").alias("date"),
-        F.col("b.close").alias("close"),
-        F.col("b.volume").alias("volume"),
-        F.datediff(as_of, F.col("b.date")).cast("int").alias("days_stale"),
+    day = F.col("date").cast("date")
+    agg = df.groupBy(*PAIR).agg(
+        F.max(day).alias("date"), F.max_by("close", day).alias("close"), F.max_by("volume", day).alias("volume")
     )
+    return agg.select(*PAIR, "date", "close", "volume", F.datediff(as_of, F.col("date")).cast("int").alias("days_stale"))
 
 
 def close_quantiles(df: DataFrame, qs: tuple[float, ...] = (0.05, 0.5, 0.95), accuracy: int = 10000) -> DataFrame:

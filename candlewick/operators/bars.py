@@ -85,17 +85,18 @@ def order_bars(orders: DataFrame, market: str = "ORD") -> DataFrame:
 def rollup_bars(bars: DataFrame, period: str, period_col: str) -> DataFrame:
     """Roll daily bars up to week (Monday start), month, quarter or year bars per pair.
 
+    A pair has one bar per date, so ``min_by``/``max_by`` on the date pick
+    the period's first open and last close unambiguously.
+
     open = the period's earliest open, close its latest close, high/low the
     extremes, volume the exact sum, bars the number of daily rows.
     """
     keyed = bars.withColumn(period_col, period_start(period, F.col("date")))
-    open_, _ = _first_last([F.col("date")], F.col("open"))
-    _, close = _first_last([F.col("date")], F.col("close"))
     return keyed.groupBy("asset", "market", period_col).agg(
-        open_.alias("open"),
+        F.min_by("open", "date").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        close.alias("close"),
+        F.max_by("close", "date").alias("close"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("bars"),
     )

@@ -40,14 +40,6 @@ def replace_where(target: DataFrame, batch: DataFrame, predicate: Column | None
     return kept.unionByName(batch.select(*target.columns))
 
 
-def assert_single_match(target: DataFrame, batch: DataFrame, keys: list[str]) -> None:
-    """Fail when two batch rows carry the key of one target row."""
-    repeated = batch.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-    clash = repeated.join(target.select(*keys), keys, "left_semi").limit(1).collect()
-    if clash:
-        raise ValueError(f"merge: several batch rows match one target row, key {clash[0].asDict()}")
-
-
 def merge(
     target: DataFrame,
     batch: DataFrame,
@@ -69,14 +61,23 @@ def merge(
         raise ValueError("give update_cols or exclude_cols, not both")
     cols = target.columns
     updated = update_cols or [c for c in cols if c not in keys and c not in (exclude_cols or [])]
-    if check_single_match:
-        assert_single_match(target, batch, keys)
     eligible = F.lit(True) if predicate is None else F.coalesce(predicate, F.lit(False))
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], eligible.alias("_eligible"), F.lit(True).alias("_t"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in cols]).withColumn("_b", F.lit(True))
+    if check_single_match:
+        # Rows per batch key, joined back on the key: both sides are then
+        # partitioned by key, which the merge join below reuses.
+        per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+            *[F.col(k).alias(f"n_{k}") for k in keys], "_n"
+        )
+        b = b.join(per_key, [b[f"b_{k}"].eqNullSafe(per_key[f"n_{k}"]) for k in keys]).drop(*[f"n_{k}" for k in keys])
     cond = [t[f"t_{k}"] == b[f"b_{k}"] for k in keys] + [t["_eligible"]]
     joined = t.join(b, cond, "full_outer")
     matched = F.coalesce(F.col("_t"), F.lit(False)) & F.coalesce(F.col("_b"), F.lit(False))
+    if check_single_match:
+        clash = matched & (F.col("_n") > 1)
+        guard = F.when(clash, F.raise_error(F.lit("merge: several batch rows match one target row")))
+        joined = joined.filter(F.coalesce(guard.cast("boolean"), F.lit(True)))
     out = []
     for c in cols:
         if c in keys:
@@ -89,19 +90,21 @@ def merge(
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The row with the largest ``order`` per key, via one partial-friendly aggregate."""
-    rest = [c for c in df.columns if c not in keys]
-    best = F.max(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest if c != order]))
-    agg = df.groupBy(*keys).agg(best.alias("_r"), F.max(order).alias(order))
-    return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) if c != order else F.col(order) for c in rest]).select(*df.columns)
+    """The row with the largest ``order`` per key; ``order`` must be unique within a key.
+
+    ``max_by`` per column keeps this a hash aggregate with map-side combining,
+    so a key with very many rows is reduced before the shuffle.
+    """
+    rest = [c for c in df.columns if c not in keys and c != order]
+    agg = df.groupBy(*keys).agg(F.max(order).alias(order), *[F.max_by(c, order).alias(c) for c in rest])
+    return agg.select(*df.columns)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The row with the smallest ``order`` per key, via one partial-friendly aggregate."""
+    """The row with the smallest ``order`` per key; ``order`` must be unique within a key."""
     rest = [c for c in df.columns if c not in keys and c != order]
-    best = F.min(F.struct(F.col(order).alias("_o"), *[F.col(c) for c in rest]))
-    agg = df.groupBy(*keys).agg(best.alias("_r"))
-    return agg.select(*keys, F.col("_r._o").alias(order), *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
+    agg = df.groupBy(*keys).agg(F.min(order).alias(order), *[F.min_by(c, order).alias(c) for c in rest])
+    return agg.select(*df.columns)
 
 
 def backfill(target: DataFrame, source: DataFrame, keys: list[str], time_col: str, start, end, order: str | None = None) -> DataFrame:

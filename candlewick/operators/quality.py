@@ -165,12 +165,7 @@ def run_checks(df: DataFrame, checks: list[Check], store_failures: str | None =
             bad = bad.limit(c.limit)
         parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(*_verdict(c.name, F.col("n"), c)))
     if store_failures:
-        for c in checks:
-            src = df if c.where is None else df.filter(c.where)
-            bad = c.offending(src)
-            if c.limit is not None:
-                bad = bad.limit(c.limit)
-            bad.write.mode("overwrite").parquet(f"{store_failures.rstrip('/')}/{c.name}")
+        store_offending_rows(df, checks, store_failures)
     if not parts:
         return spark.createDataFrame([], REPORT_SCHEMA)
     out = parts[0]
@@ -179,6 +174,24 @@ def run_checks(df: DataFrame, checks: list[Check], store_failures: str | None =
     return out
 
 
+def store_offending_rows(df: DataFrame, checks: list[Check], path: str) -> None:
+    """Write every check's offending rows in one job, partitioned by check name.
+
+    Checks return rows of different shapes, so each row is kept as JSON.
+    """
+    parts = []
+    for c in checks:
+        src = df if c.where is None else df.filter(c.where)
+        bad = c.offending(src)
+        if c.limit is not None:
+            bad = bad.limit(c.limit)
+        parts.append(bad.select(F.lit(c.name).alias("check_name"), F.to_json(F.struct(*bad.columns)).alias("row")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out.write.mode("overwrite").partitionBy("check_name").parquet(path)
+
+
 def not_null_check(col: str) -> Check:
     return Check(f"not_null.{col}", lambda d: not_null(d, col), row_condition=F.col(col).isNull())
 

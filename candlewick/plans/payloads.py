@@ -18,13 +18,15 @@ from candlewick.operators import analytics as A
 from candlewick.operators.incremental import latest_per_key, merge
 from candlewick.operators.quality import duplicate_keys
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PAIR
+from candlewick.session import scratch
 from candlewick.sinks.landing import insert_ignore, report_inserted
 from candlewick.sources.payloads import MAX_CODE_LENGTH, flatten_payloads, parse_payloads, payload_bars
-from candlewick.sources.tables import read_bars, read_table
+from candlewick.sources.tables import read_bars, read_table, spread
 
 
 def load_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "api_payloads")
+    """The payload table, spread over all cores when it arrives in too few splits."""
+    return spread(read_table(spark, base_dir, "api_payloads"))
 
 
 def valid_bars(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
@@ -74,8 +76,8 @@ def payload_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per bar: how many payloads carried it, how many closes it had, first and last close."""
     bars = valid_bars(spark, base_dir)
-    first = F.min(F.struct("payload_id", "close"))["close"]
-    last = F.max(F.struct("payload_id", "close"))["close"]
+    first = F.min_by("close", "payload_id")
+    last = F.max_by("close", "payload_id")
     out = bars.groupBy(*BAR_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("close").alias("distinct_closes"),
@@ -172,9 +174,15 @@ def landing_insert_ignore(spark: SparkSession, base_dir: str, report: bool = Tru
     landing = read_bars(spark, base_dir, "landing_bars")
     batch = valid_bars(spark, base_dir)
     out = insert_ignore(landing, batch, BAR_KEY, "payload_id")
-    if report:
-        report_inserted(out.filter("inserted"))
-    return out
+    if not report:
+        return out
+    # Stage the added rows once: the count and the result then read the
+    # stored copy instead of parsing every payload twice.
+    path = scratch(spark, "landing-insert")
+    out.filter("inserted").write.mode("overwrite").parquet(path)
+    added = spark.read.parquet(path)
+    report_inserted(added)
+    return landing.withColumn("inserted", F.lit(False)).unionByName(added)
 
 
 def bronze_merge_latest(spark: SparkSession, base_dir: str) -> DataFrame:

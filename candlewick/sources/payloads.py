@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions.numeric import is_decimal_text, parse_decimal
 from candlewick.schemas import PRICE, VOLUME
 
 META = "Meta Data"
@@ -56,13 +55,19 @@ OUTCOMES = [
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# The five measures joined by '|' must read as five decimal numbers.
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+FIVE_NUMBERS = "^" + r"\|".join([_NUMBER] * len(MEASURE_KEYS)) + "$"
+
+
 def _day_is_good(entry: Column) -> Column:
+    """An ISO date key and all five measures present as decimal text (one regex per day)."""
     key, day = entry["k"], entry["v"]
-    checks = [key.rlike(ISO_DATE), F.try_to_date(key, "yyyy-MM-dd").isNotNull(), day.isNotNull()]
-    checks += [is_decimal_text(day[k]) for k in MEASURE_KEYS.values()]
-    cond = checks[0]
-    for c in checks[1:]:
-        cond = cond & c
+    values = [day[k] for k in MEASURE_KEYS.values()]
+    cond = key.rlike(ISO_DATE) & F.try_to_date(key, "yyyy-MM-dd").isNotNull() & day.isNotNull()
+    for v in values:
+        cond = cond & v.isNotNull()
+    cond = cond & F.concat_ws("|", *values).rlike(FIVE_NUMBERS)
     return F.coalesce(cond, F.lit(False))
 
 
@@ -137,14 +142,15 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _bar_fields(day: Column) -> list[Column]:
+    """Typed bar fields of a day entry from an accepted payload (its text is already validated)."""
     values = day["v"]
     return [
         F.to_date(day["k"]).alias("date"),
-        parse_decimal(values[MEASURE_KEYS["open"]], PRICE).alias("open"),
-        parse_decimal(values[MEASURE_KEYS["high"]], PRICE).alias("high"),
-        parse_decimal(values[MEASURE_KEYS["low"]], PRICE).alias("low"),
-        parse_decimal(values[MEASURE_KEYS["close"]], PRICE).alias("close"),
-        parse_decimal(values[MEASURE_KEYS["volume"]], VOLUME).alias("volume"),
+        values[MEASURE_KEYS["open"]].try_cast(PRICE).alias("open"),
+        values[MEASURE_KEYS["high"]].try_cast(PRICE).alias("high"),
+        values[MEASURE_KEYS["low"]].try_cast(PRICE).alias("low"),
+        values[MEASURE_KEYS["close"]].try_cast(PRICE).alias("close"),
+        values[MEASURE_KEYS["volume"]].try_cast(VOLUME).alias("volume"),
     ]
 
 
@@ -153,7 +159,11 @@ def payload_bars(payloads: DataFrame, require: str = "valid", keep: tuple[str, .
 
     Columns: the ``keep`` columns, then date, the five measures, asset, market.
     """
-    parsed = parse_payloads(payloads)
+    return parsed_bars(parse_payloads(payloads), require, keep)
+
+
+def parsed_bars(parsed: DataFrame, require: str = "valid", keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
+    """``payload_bars`` for payloads already passed through ``parse_payloads``."""
     # Filtering on the generated column keeps the optimizer from pushing the
     # verdict below the parse, which would re-run from_json for every use.
     chosen = F.explode_outer(F.when(F.col(require), F.col("days"))).alias("d")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY
 from candlewick.sinks import bronze as B
-from candlewick.sources.payloads import parse_payloads, payload_bars
+from candlewick.sources.payloads import parse_payloads, parsed_bars
 from candlewick.streaming.changelog import run_to_completion
 from candlewick.streaming.source import payload_stream
 
@@ -83,22 +83,33 @@ class BronzeIngest:
             parsed.filter(~F.col("valid")).select("payload_id", F.col("outcome").alias("reason")).write.mode("overwrite").parquet(
                 f"{self.state_dir}/quarantine/batch_id={batch_id}"
             )
-            first = parsed.filter("valid").agg(F.min("payload_id")).first()[0]
-            if first is None:
+            summary = parsed.agg(
+                F.min(F.when(F.col("valid"), F.col("payload_id"))).alias("first_valid"),
+                F.max(F.when(F.col("valid"), F.size("days"))).alias("most_days"),
+            ).first()
+            if summary["first_valid"] is None:
                 return
+            has_bars = (summary["most_days"] or 0) > 0
             landing = self._landing_for(batch_id)
-            bars = payload_bars(batch, "valid")
-            updates = ranked_updates(bars, landing, first)
+            updates = ranked_updates(parsed_bars(parsed, "valid"), landing, summary["first_valid"])
+            if has_bars:
+                # Retention runs after this load anyway; older rows would be written and dropped.
+                cutoff = self.as_of - dt.timedelta(days=self.days)
+                updates = updates.filter(F.col("date") >= F.lit(cutoff))
             staged = f"{self.state_dir}/updates/batch_id={batch_id}"
             updates.write.mode("overwrite").parquet(staged)
             updates = spark.read.parquet(staged)
-            counts = updates.groupBy("date").count()
-            counts.write.mode("overwrite").parquet(f"{self.state_dir}/loaded_per_date/batch_id={batch_id}")
-            if not updates.isEmpty():
+            counts = updates.groupBy("date").count().collect()
+            spark.createDataFrame(counts, "date date, count long").write.mode("overwrite").parquet(
+                f"{self.state_dir}/loaded_per_date/batch_id={batch_id}"
+            )
+            for row in sorted(counts):
+                log.info("batch %d: %d rows for %s", batch_id, row["count"], row["date"])
+            if counts:
                 B.upsert_partitions(spark, self.bronze_table, updates, BAR_KEY)
             if landing is not None:
                 B.clear(spark, self.landing_table)
-            if bars.limit(1).count() > 0:
+            if has_bars:
                 expired = B.expire(spark, self.bronze_table, self.as_of, self.days)
                 if expired:
                     log.info("batch %d: dropped %d expired dates", batch_id, len(expired))

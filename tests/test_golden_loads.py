@@ -101,8 +101,10 @@ def test_delete_insert_and_merge(spark):
     batch2 = spark.createDataFrame([(None, 1), ("k2", 5)], "k string, v int")
     assert sorted(tuple(r) for r in merge(target, batch2, ["k"]).collect() if r["k"] is not None) == [("k1", 1), ("k2", 5)]
     assert merge(target, batch2, ["k"]).count() == 3
-    with pytest.raises(ValueError):
-        merge(target, batch, ["k"])
+    with pytest.raises(Exception, match="several batch rows match one target row"):
+        merge(target, batch, ["k"]).collect()
+    unmatched = spark.createDataFrame([("k9", 1), ("k9", 2)], "k string, v int")
+    assert merge(target, unmatched, ["k"]).count() == 3
 
 
 def test_merge_updates_nulls_and_respects_predicate(spark):
