@@ -68,7 +68,7 @@ def next_day_direction(silver: DataFrame, holdout_fraction: float = 0.2, seed: i
         F.avg((F.col("prediction") == F.col("up_next")).cast("double")).alias("holdout_accuracy"),
         F.count(F.lit(1)).alias("holdout_rows"),
         F.avg("up_next").alias("holdout_up_share"),
-    )
+    ).first()
     score = fit(labelled)
     latest_date = feats.groupBy(*PAIR).agg(F.max("date").alias("date"))
     latest = feats.join(latest_date, [*PAIR, "date"])
@@ -78,7 +78,13 @@ def next_day_direction(silver: DataFrame, holdout_fraction: float = 0.2, seed: i
         vector_to_array("probability")[1].alias("prob_up"),
         (F.col("prediction") == 1.0).alias("predicted_up"),
     )
-    return scored.crossJoin(F.broadcast(quality))
+    return scored.withColumns(
+        {
+            "holdout_accuracy": F.lit(quality["holdout_accuracy"]).cast("double"),
+            "holdout_rows": F.lit(quality["holdout_rows"]).cast("bigint"),
+            "holdout_up_share": F.lit(quality["holdout_up_share"]).cast("double"),
+        }
+    )
 
 
 def return_shape_clusters(silver: DataFrame, weeks: int = 52, k: int = 4, seed: int = 11) -> DataFrame:
@@ -93,8 +99,8 @@ def return_shape_clusters(silver: DataFrame, weeks: int = 52, k: int = 4, seed:
     weekly = rows.groupBy(*PAIR, "week").agg(F.max(F.struct("date", "close"))["close"].alias("close"))
     w = Window.partitionBy(*PAIR).orderBy("week")
     weekly = weekly.withColumn("ret", F.log(F.col("close").cast("double") / F.lag("close").over(w).cast("double")))
-    end = weekly.agg(F.max("week").alias("end"))
-    weekly = weekly.crossJoin(F.broadcast(end)).withColumn("idx", (F.datediff("end", "week") / 7).cast("int"))
+    end = weekly.agg(F.max("week")).first()[0]
+    weekly = weekly.withColumn("idx", (F.datediff(F.lit(end), "week") / 7).cast("int"))
     weekly = weekly.filter((F.col("idx") < weeks) & F.col("ret").isNotNull())
     stats = Window.partitionBy(*PAIR)
     weekly = weekly.withColumn(

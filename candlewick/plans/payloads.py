@@ -144,14 +144,14 @@ def contract_violations(batch: DataFrame, keys: list[str] = BAR_KEY, max_len: in
         null_key = null_key | F.col(k).isNull()
     long_code = (F.length("asset") > max_len) | (F.length("market") > max_len)
     row_counts = batch.agg(
+        F.lit(mismatch).cast("bigint").alias("schema_mismatch"),
         F.count_if(null_key).alias("null_key"),
         F.count_if(F.coalesce(long_code, F.lit(False))).alias("long_code"),
+    ).unpivot([], ["schema_mismatch", "null_key", "long_code"], "violation", "failures")
+    repeated = duplicate_keys(batch, keys).agg(
+        F.lit("repeated_key").alias("violation"), F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("failures")
     )
-    repeated = duplicate_keys(batch, keys).agg(F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("repeated_key"))
-    wide = row_counts.crossJoin(repeated).withColumn("schema_mismatch", F.lit(mismatch).cast("bigint"))
-    return wide.unpivot([], ["schema_mismatch", "null_key", "repeated_key", "long_code"], "violation", "failures").select(
-        "violation", F.col("failures").cast("bigint")
-    )
+    return row_counts.select("violation", F.col("failures").cast("bigint")).unionByName(repeated)
 
 
 def enforce_contract(batch: DataFrame) -> DataFrame:

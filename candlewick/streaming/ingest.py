@@ -125,7 +125,7 @@ def ingest(
     state_dir: str,
     as_of: dt.date,
     days: int = 30,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Run the payload-to-bronze stream over everything in ``landing_dir`` and stop.
 

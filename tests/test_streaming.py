@@ -98,7 +98,7 @@ def test_ingest_matches_the_rules_and_survives_a_restart(spark):
     bronze, landing = _tables(spark, BRONZE, LANDING)
     for i, rows in enumerate(PAYLOADS[:2]):
         write_file(spark, folder, rows, i)
-    ingest.ingest(spark, folder, bronze, landing, state, as_of, days)
+    ingest.ingest(spark, folder, bronze, landing, state, as_of, days, max_files_per_trigger=1)
     first = expected_bronze(BRONZE, LANDING, PAYLOADS[0] + PAYLOADS[1], as_of, days)
     assert_same_rows(spark_rows(B.read_bars_table(spark, bronze)), first, label="after first run")
     assert spark.table(landing).count() == 0
@@ -106,7 +106,7 @@ def test_ingest_matches_the_rules_and_survives_a_restart(spark):
     assert reasons == {1: "note", 5: "not_json", 6: "long_code"}
 
     write_file(spark, folder, PAYLOADS[2], 2)
-    ingest.ingest(spark, folder, bronze, landing, state, as_of, days)
+    ingest.ingest(spark, folder, bronze, landing, state, as_of, days, max_files_per_trigger=1)
     final = expected_bronze(BRONZE, LANDING, [p for batch in PAYLOADS for p in batch], as_of, days)
     assert_same_rows(spark_rows(B.read_bars_table(spark, bronze)), final, label="after restart")
     loaded = {r["date"]: r["rows_loaded"] for r in ingest.loaded_per_date(spark, state).collect()}
