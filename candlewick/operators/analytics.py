@@ -191,9 +191,9 @@ def asof_join(events: DataFrame, bars: DataFrame, event_date: str, value_cols: l
 
 
 def correlation_vs(df_pct: DataFrame, pairs: DataFrame, ref_asset: str, market: str, min_common: int = 30) -> DataFrame:
-    """Pearson correlation of each pair's pct_change with a reference series on common dates.
+    """Pearson correlation of each pair's pct_change with a benchmark series on common dates.
 
-    The reference is one pair, at most one row per date, so its size is
+    The benchmark is one pair, at most one row per date, so its size is
     bounded by the calendar span and it is broadcast.
     """
     ref = df_pct.filter((F.col("asset") == ref_asset) & (F.col("market") == market) & F.col("pct_change").isNotNull())

@@ -1,4 +1,4 @@
-"""Seed files and the pair list: parsing, typing, lists, arrays and conversion graphs."""
+"""Listings: seed files and the pair list — parsing, typing, lists, arrays and conversion graphs."""
 
 from __future__ import annotations
 

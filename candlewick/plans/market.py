@@ -58,9 +58,9 @@ def gold_moving_average(spark: SparkSession, base_dir: str, n: int = 30, asset:
 
 
 def gold_pair_compare(spark: SparkSession, base_dir: str, right_asset: str = HOT_ASSET, right_market: str = "USD") -> DataFrame:
-    """Each silver row beside the reference series' bar of the same date.
+    """Each silver row beside the benchmark series' bar of the same date.
 
-    The reference is one pair, so at most one row per date: its size is
+    The benchmark is one pair, so at most one row per date: its size is
     bounded by the calendar span and it is broadcast to every left row.
     """
     s = load_silver(spark, base_dir)
@@ -304,7 +304,7 @@ def bar_sanity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return flags.filter(F.col("high_below_low") | F.col("open_outside") | F.col("close_outside"))
 
 
-# Reference SQL (DuckDB) for the jobs above, over views named like the tables.
+# Expected-result SQL (DuckDB) for the jobs above, over views named like the tables.
 
 SILVER_SQL = """
 SELECT CAST(date AS TIMESTAMP) AS date, open, high, low, close, volume, asset, market,

@@ -1,4 +1,4 @@
-"""Data tests over stored bars, seeds and reference lists, and the silver test suite."""
+"""Data tests over stored bars, seeds and code lists, and the silver test suite."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from candlewick.operators import quality as Q
 from candlewick.operators.setops import except_, intersect
 from candlewick.operators.staging import drop_incomplete, silver
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, MEASURES
+from candlewick.session import scratch
 from candlewick.sources.seeds import seed_bars, type_seed_lines
 from candlewick.sources.tables import read_bars, read_table
 
@@ -65,13 +66,17 @@ def dq_column_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_gate_report(spark: SparkSession, base_dir: str, store_failures: str | None = None) -> DataFrame:
-    """The silver test suite over all pairs: failures and flags per check."""
+    """The silver test suite over all pairs: failures and flags per check.
+
+    Each check's offending rows are stored under ``store_failures`` (a fresh
+    folder in the working folder by default), partitioned by check name.
+    """
     s = silver(read_bars(spark, base_dir))
-    return Q.run_checks(s, silver_suite(), store_failures=store_failures)
+    return Q.run_checks(s, silver_suite(), store_failures=store_failures or scratch(spark, "check-failures"))
 
 
 def unlisted_market_refs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pair-list rows whose market code has no entry in the market reference."""
+    """Pair-list rows whose market code has no entry in the market code table."""
     pairs = read_table(spark, base_dir, "pair_list")
     codes = read_table(spark, base_dir, "market_codes")
     return Q.orphans(pairs, "to_currency", codes, "market").select("from_currency", "to_currency")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.numeric import parse_decimal
 from candlewick.functions.strings import strip_one_cr
-from candlewick.schemas import PRICE, SEED_CSV_SCHEMA, VOLUME
+from candlewick.schemas import PRICE, SEED_CSV_SCHEMA, SEED_HEADER, VOLUME
 
 # <asset> directory, then currency_daily_<asset>_<market>.csv
 SEED_PATH = r"([^/]+)/currency_daily_[^/]*_([^_/]+)\.csv$"
@@ -63,9 +63,12 @@ def seed_bars(lines: DataFrame) -> DataFrame:
     return type_seed_lines(lines).select("date", "open", "high", "low", "close", "volume", "asset", "market")
 
 
-def read_seed_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_seed_lines(spark: SparkSession, root: str, check_header: bool = True) -> DataFrame:
     """Every line of every ``*.csv`` under ``root`` after the header, as text fields.
 
+    With ``check_header`` a file whose first line is not the seed header
+    fails the read, since fields are mapped by position.
+
     ``seed_file`` is the path relative to ``root``; ``line_no`` counts from 1,
     the header being line 1.  Fields are split with ``from_csv`` using the
     seed schema, all as text.
@@ -78,6 +81,11 @@ def read_seed_lines(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     rel = F.substring(F.col("path"), F.instr(F.col("path"), anchor) + len(anchor), 1 << 20)
+    if check_header:
+        first_line = strip_one_cr(F.substring_index(F.col("value"), "\n", 1))
+        bad = files.filter(first_line != SEED_HEADER).select(rel.alias("seed_file")).limit(1).collect()
+        if bad:
+            raise ValueError(f"seed file {bad[0]['seed_file']} does not start with the header {SEED_HEADER}")
     lines = files.select(rel.alias("seed_file"), F.posexplode(F.split("value", "\n")).alias("pos", "line"))
     lines = lines.filter((F.col("pos") > 0) & (F.col("line") != ""))
     csv_schema = ", ".join(f"`{f}` string" for f in TEXT_FIELDS)

@@ -1,4 +1,4 @@
-"""A plain-Python reading of the payload rules, used as the brute-force reference in tests."""
+"""A plain-Python reading of the payload rules, the brute-force check for payload jobs."""
 
 from __future__ import annotations
 

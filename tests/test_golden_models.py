@@ -83,3 +83,15 @@ def test_orphans_and_freshness(spark):
     child = spark.createDataFrame([("A", "USD"), ("B", "usd"), ("C", None), ("D", "XXX"), ("D", "XXX")], "f string, t string")
     parent = spark.createDataFrame([("USD",)], "m string")
     assert sorted(tuple(r) for r in Q.orphans(child, "t", parent, "m").collect()) == [("B", "usd"), ("D", "XXX"), ("D", "XXX")]
+
+
+def test_offending_rows_are_stored_per_check(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="check-failures-")
+    s = _silver(spark)
+    Q.run_checks(s, [Q.positive_check("open"), Q.unique_check("date")], store_failures=folder).collect()
+    stored = spark.read.parquet(folder)
+    counts = {r["check_name"]: r["count"] for r in stored.groupBy("check_name").count().collect()}
+    assert counts == {"positive.open": 1, "unique.date": 2}
+    assert '"asset":"AAA"' in stored.filter("check_name = 'positive.open'").first()["row"]

@@ -7,7 +7,7 @@ import pytest
 
 from candlewick.plans import payloads as P
 from tests.compare import assert_same_rows, spark_rows
-from tests.payload_reference import bars, read
+from tests.payload_rules import bars, read
 
 
 def _payload_rows(base_dir):

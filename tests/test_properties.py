@@ -28,7 +28,7 @@ snapshots = st.lists(
 
 
 def replay_check(rows, mode):
-    """Sequential reference: walk the snapshots in order, as a snapshot job would."""
+    """Sequential replay: walk the snapshots in order, as a snapshot job would."""
     dates = sorted({r[0] for r in rows})
     open_, versions = {}, []
     for day in dates:

@@ -28,3 +28,14 @@ def test_read_and_type_seed_files(spark):
     assert typed[3]["high"] is None and typed[3]["low"] is None and typed[3]["close"] == Decimal("1.5")
     assert typed[4]["date"] is None and typed[4]["open"] is None
     assert typed[5]["date"] == d("2024-01-01")
+
+
+def test_a_file_without_the_header_is_refused(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="seed-test-")
+    os.makedirs(os.path.join(root, "seeds", "eth"))
+    with open(os.path.join(root, "seeds", "eth", "currency_daily_eth_usd.csv"), "w") as fh:
+        fh.write("2024-01-01,1,1,1,1,1\n")
+    with pytest.raises(ValueError):
+        read_seed_lines(spark, root)

@@ -14,7 +14,7 @@ from candlewick.streaming import changelog, ingest, monitors
 from candlewick.streaming.source import payload_stream
 from tests.builders import bar, bars_df, d
 from tests.compare import assert_same_rows, spark_rows
-from tests.payload_reference import bars as reference_bars
+from tests.payload_rules import bars as rule_bars
 
 
 def body(asset, market, days, repeat=None):
@@ -57,7 +57,7 @@ def write_file(spark, folder, rows, index):
 
 def expected_bronze(bronze_rows, landing_rows, payload_rows, as_of, days):
     state = {(r[0], r[6], r[7]): ((-1, 0), r) for r in bronze_rows}
-    bars = reference_bars([(p[0], p[2], p[6]) for p in payload_rows])
+    bars = rule_bars([(p[0], p[2], p[6]) for p in payload_rows])
     valid_ids = sorted({p[0] for p in payload_rows if _valid(p[6])})
     ranked = [((b[0], 0), (b[2], *b[3:8], b[8], b[9])) for b in bars]
     if valid_ids:
@@ -73,7 +73,7 @@ def expected_bronze(bronze_rows, landing_rows, payload_rows, as_of, days):
 
 
 def _valid(text):
-    from tests.payload_reference import read
+    from tests.payload_rules import read
 
     return read(text)[2]
 
@@ -127,7 +127,7 @@ def test_latest_bar_state_keeps_the_newest_payload(spark):
     got = _run_monitor(spark, monitors.latest_bar_state, ["date", "asset", "market"])
     rows = [p for batch in PAYLOADS for p in batch]
     best = {}
-    for b in reference_bars([(p[0], p[2], p[6]) for p in rows]):
+    for b in rule_bars([(p[0], p[2], p[6]) for p in rows]):
         key = (b[2], b[8], b[9])
         if key not in best or b[0] > best[key][0]:
             best[key] = b
@@ -147,3 +147,42 @@ def test_hourly_outcomes(spark):
     counts = {(r["window_start"].hour, r["window_start"].day, r["outcome"]): r["payloads"] for r in got.collect()}
     assert counts[(0, 1, "note")] == 1 and counts[(7, 2, "not_json")] == 1 and counts[(8, 2, "long_code")] == 1
     assert sum(counts.values()) == 8
+
+
+def test_sliding_market_load_counts_each_payload_in_four_windows(spark):
+    got = _run_monitor(spark, monitors.sliding_market_load, ["window_start", "requested_market"])
+    rows = [p for batch in PAYLOADS for p in batch if _valid(p[6]) and read_outcome(p[6]) == "ok"]
+    expected = {}
+    for p in rows:
+        t = p[2]
+        slot = t.replace(minute=0, second=0, microsecond=0, hour=(t.hour // 6) * 6)
+        for back in range(4):
+            start = slot - dt.timedelta(hours=6 * back)
+            expected[(start, p[4])] = expected.get((start, p[4]), 0) + 1
+    assert {(r["window_start"], r["requested_market"]): r["payloads"] for r in got.collect()} == expected
+    assert all(r["window_end"] - r["window_start"] == dt.timedelta(hours=24) for r in got.collect())
+
+
+def read_outcome(text):
+    from tests.payload_rules import read
+
+    return read(text)[0]
+
+
+def test_watermark_drops_bars_that_arrive_too_late(spark):
+    folder = tempfile.mkdtemp(prefix="landing-area-")
+    files = [
+        [payload(1, body("AAA", "USD", {"2026-12-01": 1.0}), 0), payload(2, body("AAA", "USD", {"2026-12-10": 2.0}), 1)],
+        [payload(3, body("AAA", "USD", {"2026-12-09": 4.0}), 2)],
+        [payload(4, body("AAA", "USD", {"2026-12-02": 3.0}), 3)],
+    ]
+    for i, rows in enumerate(files):
+        write_file(spark, folder, rows, i)
+    out = tempfile.mkdtemp(prefix="monitor-out-")
+    sink = os.path.join(out, "rows")
+    stream = monitors.watermarked_daily_bars(payload_stream(spark, folder, 1), delay="3 days")
+    changelog.run_to_completion(stream, changelog.changelog_writer(sink), os.path.join(out, "ck"), "append")
+    days = {r["date"]: r["copies"] for r in spark.read.parquet(sink).collect()}
+    # Late rows are judged against the previous batch's watermark (12-10 minus 3 days = 12-07):
+    # the 12-02 bar of the third batch is dropped; 12-01 was final and emitted; 12-09 and 12-10 stay open.
+    assert days == {d("2026-12-01"): 1}
