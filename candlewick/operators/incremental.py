@@ -113,7 +113,7 @@ def backfill(target: DataFrame, source: DataFrame, keys: list[str], time_col: st
         raise ValueError("a backfill needs a key")
     piece = source.filter((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)))
     if order:
-        piece = latest_per_key(piece, keys, order).drop(order)
+        piece = latest_per_key(piece, keys, order)
     return merge(target, piece.select(*target.columns), keys)
 
 

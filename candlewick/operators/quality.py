@@ -89,6 +89,41 @@ def freshness(df: DataFrame, loaded_at: str, as_of: Column, group: list[str], wh
     )
 
 
+def contract_violations(batch: DataFrame, schema: T.StructType, keys: list[str], code_cols: list[str], max_len: int) -> DataFrame:
+    """Counts of each write-contract violation: schema_mismatch, null_key, repeated_key, long_code.
+
+    The schema compares column names and types in any order (0 or 1);
+    null_key counts rows with a null key; repeated_key counts rows whose key
+    repeats; long_code counts rows with a code column longer than ``max_len``.
+    One aggregate over the batch plus one grouped count; no join.
+    """
+    want = {f.name: f.dataType for f in schema.fields}
+    have = {f.name: f.dataType for f in batch.schema.fields}
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    long_code = F.lit(False)
+    for c in code_cols:
+        long_code = long_code | F.coalesce(F.length(c) > max_len, F.lit(False))
+    row_counts = batch.agg(
+        F.lit(0 if want == have else 1).cast("bigint").alias("schema_mismatch"),
+        F.count_if(null_key).alias("null_key"),
+        F.count_if(long_code).alias("long_code"),
+    ).unpivot([], ["schema_mismatch", "null_key", "long_code"], "violation", "failures")
+    repeated = duplicate_keys(batch, keys).agg(
+        F.lit("repeated_key").alias("violation"), F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("failures")
+    )
+    return row_counts.select("violation", F.col("failures").cast("bigint")).unionByName(repeated)
+
+
+def enforce(batch: DataFrame, schema: T.StructType, keys: list[str], code_cols: list[str], max_len: int) -> DataFrame:
+    """Refuse a batch that breaks its write contract; return it unchanged otherwise."""
+    bad = [r for r in contract_violations(batch, schema, keys, code_cols, max_len).collect() if r["failures"] > 0]
+    if bad:
+        raise ValueError("write contract violated: " + ", ".join(f"{r['violation']}={r['failures']}" for r in bad))
+    return batch
+
+
 def table_diff(actual: DataFrame, expected: DataFrame, cols: list[str] | None = None, side_col: str = "side",
                labels: tuple[str, str] = ("actual_only", "expected_only")) -> DataFrame:
     """Rows found on one side only (multiset difference both ways), labelled by side.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.arrays import array_concat
 from candlewick.functions.casts import equals
 from candlewick.functions.strings import strip_one_cr
+from candlewick.operators.aggregates import listagg
 from candlewick.operators.graph import connected_components, hops_to, pair_graph
 from candlewick.operators.incremental import align_and_append
 from candlewick.operators.setops import union_all
@@ -57,7 +58,7 @@ def markets_per_asset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Comma-joined sorted markets per listed asset code, and its row count."""
     pairs = read_table(spark, base_dir, "pair_list")
     return pairs.groupBy("from_currency").agg(
-        F.expr("listagg(to_currency, ',') WITHIN GROUP (ORDER BY to_currency)").alias("markets"),
+        listagg("to_currency", ",").alias("markets"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

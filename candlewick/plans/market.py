@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from candlewick.functions import dates as D
 from candlewick.functions.hashing import decimal_text
 from candlewick.functions.numeric import pct_change
+from candlewick.functions.sqlfunc import define_function
 from candlewick.operators import analytics as A
+from candlewick.operators.aggregates import any_value, bool_or
+from candlewick.operators.calendar import date_spine, preview, series
 from candlewick.operators.bars import event_bars, order_bars, rollup_bars
 from candlewick.operators.staging import daily_moves, drop_incomplete, silver, standardize
 from candlewick.schemas import BAR_COLUMNS, MEASURES, PAIR
@@ -185,20 +188,18 @@ def bar_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed:
 
 def bronze_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first n bronze rows in (date, asset, market) order."""
-    return read_bars(spark, base_dir).orderBy("date", "asset", "market").limit(n)
-
-
-RANGE_PCT_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION range_pct(
-    high DECIMAL(18,8), low DECIMAL(18,8), open DECIMAL(18,8), factor DOUBLE DEFAULT 100D)
-RETURNS DOUBLE
-RETURN CASE WHEN open = 0 THEN NULL ELSE CAST(high - low AS DOUBLE) / CAST(open AS DOUBLE) * factor END
-"""
+    return preview(read_bars(spark, base_dir), n, ["date", "asset", "market"])
 
 
 def define_range_pct(spark: SparkSession) -> None:
     """Register ``range_pct(high, low, open, factor = 100)`` for SQL in this session."""
-    spark.sql(RANGE_PCT_FUNCTION)
+    define_function(
+        spark,
+        "range_pct",
+        [("high", "DECIMAL(18,8)"), ("low", "DECIMAL(18,8)"), ("open", "DECIMAL(18,8)"), ("factor", "DOUBLE", "100D")],
+        "DOUBLE",
+        "CASE WHEN open = 0 THEN NULL ELSE CAST(high - low AS DOUBLE) / CAST(open AS DOUBLE) * factor END",
+    )
 
 
 def range_pct_function(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,26 +247,11 @@ def bar_row_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     return b.select("date", "asset", "market", F.md5(key).alias("key_hash"), F.md5(content).alias("row_hash"))
 
 
-def series(spark: SparkSession, n: int) -> DataFrame:
-    """The numbers 1 to n as ``generated_number``; n must be positive."""
-    if n <= 0:
-        raise ValueError("a number series needs n >= 1")
-    return spark.range(1, n + 1).select(F.col("id").alias("generated_number"))
-
-
 def number_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """1 to n, with n the number of stored bars."""
     return series(spark, read_bars(spark, base_dir).count())
 
 
-def date_spine(spark: SparkSession, part: str, start: dt.date, end: dt.date, include_end: bool = False) -> DataFrame:
-    """Calendar rows from ``start`` in steps of ``part``, the end excluded unless asked."""
-    lit_start, lit_end = F.lit(start), F.lit(end)
-    n = spark.range(1).select(D.date_diff(lit_start, lit_end, part)).first()[0]
-    n = max(int(n) + (1 if include_end else 0), 0)
-    return spark.range(n).select(D.date_add(part, F.col("id").cast("int"), lit_start).alias(f"date_{part}"))
-
-
 def bar_date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every day from the earliest stored bar date up to the latest, end excluded."""
     bounds = read_bars(spark, base_dir).agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
@@ -277,8 +263,8 @@ def bar_date_spine(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_any_nonpositive(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pair, the smallest close and whether any measure was ever ≤ 0."""
     b = read_bars(spark, base_dir)
-    flags = [F.bool_or(F.col(m) <= 0).alias(f"_{m}") for m in MEASURES]
-    agg = b.groupBy(*PAIR).agg(F.min("close").alias("any_close"), *flags)
+    flags = [bool_or(F.col(m) <= 0).alias(f"_{m}") for m in MEASURES]
+    agg = b.groupBy(*PAIR).agg(any_value("close").alias("any_close"), *flags)
     any_true = F.lit(False)
     any_known = F.lit(False)
     for m in MEASURES:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import analytics as A
-from candlewick.operators.incremental import latest_per_key, merge
-from candlewick.operators.quality import duplicate_keys
+from candlewick.operators.incremental import backfill, latest_per_key, merge
+from candlewick.operators import quality as Q
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PAIR
 from candlewick.session import scratch
 from candlewick.sinks.landing import insert_ignore, report_inserted
@@ -110,17 +110,10 @@ def late_payload_report(spark: SparkSession, base_dir: str, late_after_seconds:
 
 def payload_freshness(spark: SparkSession, base_dir: str, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
     """Latest successful arrival per requested pair beside the check time, and its age."""
-    p = load_payloads(spark, base_dir).filter((F.col("http_status") == 200) & F.col("body").isNotNull())
-    latest = p.groupBy("requested_asset", "requested_market").agg(F.max("received_at").alias("max_loaded_at"))
+    p = load_payloads(spark, base_dir).select("requested_asset", "requested_market", "received_at", "http_status", "body")
     check = F.lit(dt.datetime.fromisoformat(as_of)).cast("timestamp_ntz")
-    age = _micros_of(check) - _micros("max_loaded_at")
-    return latest.select(
-        "requested_asset", "requested_market", "max_loaded_at", check.alias("snapshotted_at"), _floor_seconds(age).alias("age_seconds")
-    )
-
-
-def _micros_of(col):
-    return F.unix_micros(col.cast("timestamp"))
+    ok = (F.col("http_status") == 200) & F.col("body").isNotNull()
+    return Q.freshness(p, "received_at", check, ["requested_asset", "requested_market"], where=ok)
 
 
 def approx_distinct_pairs_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,37 +122,14 @@ def approx_distinct_pairs_per_day(spark: SparkSession, base_dir: str) -> DataFra
     return A.approx_distinct_per(bars, "date", PAIR).select("date", F.col("approx").alias("approx_pairs"))
 
 
-def contract_violations(batch: DataFrame, keys: list[str] = BAR_KEY, max_len: int = MAX_CODE_LENGTH) -> DataFrame:
-    """Counts of each bronze-contract violation in a batch: exactly four rows.
-
-    schema_mismatch compares column names and types in any order; null_key
-    counts rows with a null key; repeated_key counts rows whose key repeats;
-    long_code counts rows whose asset or market is longer than ``max_len``.
-    """
-    want = {f.name: f.dataType for f in BAR_SCHEMA.fields}
-    have = {f.name: f.dataType for f in batch.schema.fields}
-    mismatch = 0 if want == have else 1
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    long_code = (F.length("asset") > max_len) | (F.length("market") > max_len)
-    row_counts = batch.agg(
-        F.lit(mismatch).cast("bigint").alias("schema_mismatch"),
-        F.count_if(null_key).alias("null_key"),
-        F.count_if(F.coalesce(long_code, F.lit(False))).alias("long_code"),
-    ).unpivot([], ["schema_mismatch", "null_key", "long_code"], "violation", "failures")
-    repeated = duplicate_keys(batch, keys).agg(
-        F.lit("repeated_key").alias("violation"), F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("failures")
-    )
-    return row_counts.select("violation", F.col("failures").cast("bigint")).unionByName(repeated)
+def contract_violations(batch: DataFrame) -> DataFrame:
+    """The bronze write contract's violation counts for a batch of bars (exactly four rows)."""
+    return Q.contract_violations(batch, BAR_SCHEMA, BAR_KEY, PAIR, MAX_CODE_LENGTH)
 
 
 def enforce_contract(batch: DataFrame) -> DataFrame:
-    """Refuse a batch that breaks the bronze contract; return it unchanged otherwise."""
-    bad = [r for r in contract_violations(batch).collect() if r["failures"] > 0]
-    if bad:
-        raise ValueError("bronze contract violated: " + ", ".join(f"{r['violation']}={r['failures']}" for r in bad))
-    return batch
+    """Refuse a batch that breaks the bronze write contract; return it unchanged otherwise."""
+    return Q.enforce(batch, BAR_SCHEMA, BAR_KEY, PAIR, MAX_CODE_LENGTH)
 
 
 def bronze_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,9 +166,8 @@ def bronze_backfill_window(spark: SparkSession, base_dir: str, start: str = "202
     """Bronze with payload bars dated in [start, end) merged in by key, newest payload winning."""
     bronze = read_bars(spark, base_dir)
     lo, hi = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    piece = valid_bars(spark, base_dir).filter((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
-    batch = latest_per_key(piece, BAR_KEY, "payload_id").select(*BAR_COLUMNS)
-    return merge(bronze, batch, BAR_KEY)
+    source = valid_bars(spark, base_dir).select(*BAR_COLUMNS, "payload_id")
+    return backfill(bronze, source, BAR_KEY, "date", lo, hi, order="payload_id")
 
 
 LATE_PAYLOAD_REPORT_SQL = """

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from candlewick.functions import arrays, casts, dates, hashing, strings
 from candlewick.functions.numeric import parse_decimal
-from candlewick.plans.market import define_range_pct, series
+from candlewick.operators.calendar import series
+from candlewick.plans.market import define_range_pct
 
 
 def _one(spark, *cols):
@@ -54,3 +55,16 @@ def test_number_series_rejects_non_positive(spark):
     assert [r[0] for r in series(spark, 3).collect()] == [1, 2, 3]
     with pytest.raises(ValueError):
         series(spark, 0)
+
+
+def test_listagg_limit_applies_before_nulls_are_skipped(spark):
+    from candlewick.operators.aggregates import any_value, bool_or, listagg
+
+    df = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("a", "y", 3), ("b", None, 1)], "g string, v string, o int")
+    out = {r["g"]: (r["two"], r["all"], r["first"], r["any"]) for r in df.groupBy("g").agg(
+        listagg("v", ",", "o", limit=2).alias("two"),
+        listagg("v", "|").alias("all"),
+        any_value("o").alias("first"),
+        bool_or(F.col("v") == "y").alias("any"),
+    ).collect()}
+    assert out == {"a": ("x", "x|y", 1, True), "b": (None, None, 1, None)}
