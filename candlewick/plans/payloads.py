@@ -64,25 +64,38 @@ def payload_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per bar date: bars carried, distinct payloads and distinct pairs."""
+    """Per bar date: bars carried, distinct payloads and distinct pairs.
+
+    A payload carries at most one bar per date (a repeated date keeps one
+    copy), so per date the bar count is also the distinct payload count, and
+    distinct pairs come from a first grouping by (date, pair): two hash
+    aggregates, no distinct aggregation.
+    """
     bars = valid_bars(spark, base_dir)
-    return bars.groupBy("date").agg(
-        F.count(F.lit(1)).alias("bar_rows"),
-        F.count_distinct("payload_id").alias("payloads"),
-        F.count_distinct("asset", "market").alias("pairs"),
+    per_pair = bars.groupBy("date", "asset", "market").agg(F.count(F.lit(1)).alias("n"))
+    return per_pair.groupBy("date").agg(
+        F.sum("n").alias("bar_rows"),
+        F.sum("n").alias("payloads"),
+        F.count(F.lit(1)).alias("pairs"),
     )
 
 
 def payload_revision_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per bar: how many payloads carried it, how many closes it had, first and last close."""
+    """Per bar: how many payloads carried it, how many closes it had, first and last close.
+
+    Grouping first by (bar, close) makes distinct closes a plain count and
+    keeps both steps hash aggregates that combine on the map side, so a bar
+    polled very often is reduced before any shuffle.
+    """
     bars = valid_bars(spark, base_dir)
-    first = F.min_by("close", "payload_id")
-    last = F.max_by("close", "payload_id")
-    out = bars.groupBy(*BAR_KEY).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("close").alias("distinct_closes"),
-        first.alias("first_close"),
-        last.alias("last_close"),
+    per_close = bars.groupBy(*BAR_KEY, "close").agg(
+        F.count(F.lit(1)).alias("n"), F.min("payload_id").alias("lo"), F.max("payload_id").alias("hi")
+    )
+    out = per_close.groupBy(*BAR_KEY).agg(
+        F.sum("n").alias("copies"),
+        F.count("close").alias("distinct_closes"),
+        F.min_by("close", "lo").alias("first_close"),
+        F.max_by("close", "hi").alias("last_close"),
     )
     return out.withColumn("revised", F.col("distinct_closes") > 1)
 

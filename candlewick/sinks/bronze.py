@@ -35,10 +35,20 @@ def dynamic_overwrite(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Group rows by date for a partitioned write, splitting any oversized date.
+
+    ``rebalance`` clusters each date's rows so a partition gets few files,
+    while adaptive execution splits a date that holds a large share of the
+    rows across several tasks instead of one.
+    """
+    return rows.hint("rebalance", "date")
+
+
 def create_bars_table(spark: SparkSession, table: str, rows: DataFrame | None = None) -> None:
     """Create (or replace) a date-partitioned bar table, optionally filled with ``rows``."""
     rows = rows if rows is not None else spark.createDataFrame([], BAR_SCHEMA)
-    rows.select(*TABLE_COLUMNS).repartition("date").write.mode("overwrite").partitionBy("date").format("parquet").saveAsTable(table)
+    by_date(rows.select(*TABLE_COLUMNS)).write.mode("overwrite").partitionBy("date").format("parquet").saveAsTable(table)
 
 
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:
@@ -63,7 +73,7 @@ def replace_partitions(spark: SparkSession, table: str, batch: DataFrame, stage:
     if rows.isEmpty():
         return []
     with dynamic_overwrite(spark):
-        rows.repartition("date").write.insertInto(table, overwrite=True)
+        by_date(rows).write.insertInto(table, overwrite=True)
     return [r["date"] for r in rows.select("date").distinct().collect()]
 
 
