@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.hashing import md5_key
+from candlewick.operators.analytics import asof_join
 from candlewick.operators.history import scd2_check, scd2_timestamp, snapshot_calendar
 from candlewick.plans.loads import layer_database
 from candlewick.sinks.publish import publish_table
@@ -55,6 +56,36 @@ def pair_catalog_history(spark: SparkSession, base_dir: str, table: str | None =
     return published.select(*KEY, *NAMES, "valid_from", "valid_to", "is_deleted")
 
 
+def catalog_bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored bars dated while their pair was not trading according to the catalog.
+
+    Each bar is matched to the catalog version in force on its date (the
+    latest version starting on or before it, if it has not ended) with the
+    as-of operator: one shuffle by pair, no range join.  status is the
+    version's trading_status, ``delisted`` for a tombstone, and ``unlisted``
+    when no version covers the date although the catalog had started.
+    Bars of pairs trading normally, and bars before the first extract, are
+    left out.
+    """
+    extracts = load_extracts(spark, base_dir)
+    versions = catalog_history(extracts).select(
+        "asset", "market", F.col("valid_from").alias("date"), "valid_to", "trading_status", "is_deleted"
+    )
+    first_extract = extracts.agg(F.min("extract_date")).first()[0]
+    bars = read_table(spark, base_dir, "bronze_bars").select("date", "asset", "market")
+    if first_extract is not None:
+        bars = bars.filter(F.col("date") >= F.lit(first_extract))
+    matched = asof_join(bars, versions, "date", ["valid_to", "trading_status", "is_deleted"])
+    covered = F.col("bar_date").isNotNull() & (F.col("valid_to").isNull() | (F.col("date") < F.col("valid_to")))
+    status = (
+        F.when(~covered, F.lit("unlisted"))
+        .when(F.col("is_deleted"), F.lit("delisted"))
+        .otherwise(F.col("trading_status"))
+    )
+    out = matched.select("date", "asset", "market", status.alias("status"), F.when(covered, F.col("bar_date")).alias("version_from"))
+    return out.filter(F.col("status").isNull() | (F.col("status") != "active"))
+
+
 def pair_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract: pairs present, and pairs added, removed and renamed since the previous extract."""
     ex = load_extracts(spark, base_dir).select("extract_date", *KEY, "asset_name").dropDuplicates(["extract_date", *KEY])

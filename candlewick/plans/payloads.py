@@ -183,6 +183,23 @@ def bronze_backfill_window(spark: SparkSession, base_dir: str, start: str = "202
     return backfill(bronze, source, BAR_KEY, "date", lo, hi, order="payload_id")
 
 
+def bronze_gap_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days missing inside each pair's bronze range, with the newest payload bar for that day.
+
+    ``filled`` tells whether some valid payload carried the missing day; the
+    bar columns are null for gaps no payload can fill.  Gaps come from one
+    window per pair (no calendar join); payload bars are reduced to the
+    newest per key before the join.
+    """
+    gaps = A.missing_days(read_bars(spark, base_dir))
+    latest = latest_valid_bars(spark, base_dir)
+    joined = gaps.join(latest, ["date", "asset", "market"], "left")
+    return joined.select(
+        "asset", "market", "date", "gap_days", "open", "high", "low", "close", "volume", "payload_id",
+        F.col("payload_id").isNotNull().alias("filled"),
+    )
+
+
 LATE_PAYLOAD_REPORT_SQL = """
 SELECT requested_asset, requested_market, count(*) AS payloads,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(fetched_at) > 3600000000) AS late,

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from candlewick.operators.history import scd2_check, scd2_timestamp
+from tests.compare import assert_same_rows, spark_rows
 from tests.builders import d
 
 SCHEMA = "snap date, k string, v int, ts timestamp_ntz"
@@ -68,3 +69,26 @@ def test_versions_never_overlap(spark, sf01):
         spans.sort()
         for (a_from, a_to), (b_from, _) in zip(spans, spans[1:]):
             assert a_to is not None and a_to <= b_from
+
+
+def test_catalog_bar_coverage_matches_a_direct_lookup(spark, sf01):
+    from candlewick.plans.catalog import catalog_bar_coverage, catalog_history, load_extracts
+
+    versions = {}
+    for r in catalog_history(load_extracts(spark, sf01)).collect():
+        versions.setdefault((r["asset"], r["market"]), []).append(r)
+    first = min(r["extract_date"] for r in load_extracts(spark, sf01).select("extract_date").collect())
+    expected = []
+    for b in spark.read.parquet(f"{sf01}/bronze_bars.parquet").select("date", "asset", "market").collect():
+        if b["date"] < first:
+            continue
+        cover = [v for v in versions.get((b["asset"], b["market"]), [])
+                 if v["valid_from"] <= b["date"] and (v["valid_to"] is None or b["date"] < v["valid_to"])]
+        if not cover:
+            expected.append((b["date"], b["asset"], b["market"], "unlisted", None))
+            continue
+        v = cover[0]
+        status = "delisted" if v["is_deleted"] else v["trading_status"]
+        if status != "active":
+            expected.append((b["date"], b["asset"], b["market"], status, v["valid_from"]))
+    assert_same_rows(spark_rows(catalog_bar_coverage(spark, sf01)), expected, label="catalog coverage")

@@ -137,3 +137,36 @@ def test_quarantine(spark, base):
         if not valid:
             expected.append((pid, asset, market, received_at, outcome))
     assert_same_rows(spark_rows(P.payload_quarantine(spark, base)), expected, label="quarantine")
+
+
+def test_gap_backfill(spark, base):
+    import datetime as dt
+
+    bronze = _table(base, "bronze_bars")
+    present = {(r[6], r[7], r[0]) for r in bronze}
+    span = {}
+    for asset, market, day in present:
+        lo, hi = span.get((asset, market), (day, day))
+        span[(asset, market)] = (min(lo, day), max(hi, day))
+    latest = _latest(bars(_payload_rows(base)))
+    expected = []
+    for (asset, market), (lo, hi) in span.items():
+        day, missing = lo, []
+        while day <= hi:
+            if (asset, market, day) not in present:
+                missing.append(day)
+            day += dt.timedelta(days=1)
+        runs, run = [], []
+        for m in missing:
+            if run and (m - run[-1]).days != 1:
+                runs.append(run)
+                run = []
+            run.append(m)
+        if run:
+            runs.append(run)
+        for run in runs:
+            for m in run:
+                b = latest.get((m, asset, market))
+                vals = tuple(b[3:8]) + (b[0],) if b else (None,) * 6
+                expected.append((asset, market, m, len(run), *vals, b is not None))
+    assert_same_rows(spark_rows(P.bronze_gap_backfill(spark, base)), expected, label="gap backfill")
