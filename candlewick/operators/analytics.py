@@ -193,13 +193,13 @@ def asof_join(events: DataFrame, bars: DataFrame, event_date: str, value_cols: l
 def correlation_vs(df_pct: DataFrame, pairs: DataFrame, ref_asset: str, market: str, min_common: int = 30) -> DataFrame:
     """Pearson correlation of each pair's pct_change with a benchmark series on common dates.
 
-    The benchmark is one pair, at most one row per date, so its size is
-    bounded by the calendar span and it is broadcast.
+    The benchmark is one pair, at most one row per date; Spark broadcasts it
+    after checking its size and shuffles both sides otherwise.
     """
     ref = df_pct.filter((F.col("asset") == ref_asset) & (F.col("market") == market) & F.col("pct_change").isNotNull())
     ref = ref.select("date", F.col("pct_change").alias("ref_pct"))
     others = df_pct.filter((F.col("market") == market) & (F.col("asset") != ref_asset) & F.col("pct_change").isNotNull())
-    common = others.select("asset", "date", "pct_change").join(F.broadcast(ref), "date")
+    common = others.select("asset", "date", "pct_change").join(ref, "date")
     stats = common.groupBy("asset").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.corr("pct_change", "ref_pct").alias("_corr"),

@@ -27,7 +27,8 @@ def snapshot_calendar(snapshots: DataFrame, time_col: str) -> DataFrame:
     """Each distinct snapshot time with the next one (null for the latest).
 
     The set of snapshot times is small (one per extract), so it is gathered
-    into one sorted array and broadcast back.
+    into one sorted array; joins against it are broadcast by Spark's size
+    check.
     """
     ds = snapshots.agg(F.array_sort(F.collect_set(time_col)).alias("_ds"))
     exploded = ds.select(F.posexplode("_ds").alias("_pos", time_col), "_ds")
@@ -65,7 +66,7 @@ def scd2_check(
         return versions.select(*keys, *carry_cols, "valid_from", "valid_to", "is_deleted")
 
     cal = snapshot_calendar(snapshots, time_col)
-    rows = rows.join(F.broadcast(cal), time_col)
+    rows = rows.join(cal, time_col)
     prev_next = F.lag("_next").over(w)
     returned = prev_next.isNotNull() & (prev_next < F.col(time_col))
     rows = rows.withColumn("_start", first | returned | _changed(check_cols))

@@ -89,7 +89,7 @@ def catalog_bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per extract: pairs present, and pairs added, removed and renamed since the previous extract."""
     ex = load_extracts(spark, base_dir).select("extract_date", *KEY, "asset_name").dropDuplicates(["extract_date", *KEY])
-    cal = F.broadcast(snapshot_calendar(ex, "extract_date"))
+    cal = snapshot_calendar(ex, "extract_date")
     now = ex.select(F.col("extract_date"), *KEY, F.col("asset_name").alias("name_now"), F.lit(True).alias("_now"))
     before = ex.join(cal, "extract_date").filter(F.col("_next").isNotNull()).select(
         F.col("_next").alias("extract_date"), *KEY, F.col("asset_name").alias("name_before"), F.lit(True).alias("_before")

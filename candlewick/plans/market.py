@@ -63,8 +63,10 @@ def gold_moving_average(spark: SparkSession, base_dir: str, n: int = 30, asset:
 def gold_pair_compare(spark: SparkSession, base_dir: str, right_asset: str = HOT_ASSET, right_market: str = "USD") -> DataFrame:
     """Each silver row beside the benchmark series' bar of the same date.
 
-    The benchmark is one pair, so at most one row per date: its size is
-    bounded by the calendar span and it is broadcast to every left row.
+    The benchmark is one pair, at most one row per date, so Spark's size
+    check (planner statistics, then adaptive execution's runtime sizes)
+    broadcasts it; should it ever be large, the join falls back to a
+    shuffle join on date instead.
     """
     s = load_silver(spark, base_dir)
     pct = pct_change(F.col("open"), F.col("close"))
@@ -84,7 +86,7 @@ def gold_pair_compare(spark: SparkSession, base_dir: str, right_asset: str = HOT
         F.col("close").alias("right_close"),
         pct.alias("right_pct"),
     )
-    return left.join(F.broadcast(right), "date")
+    return left.join(right, "date")
 
 
 def daily_pct_change(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def refresh(spark: SparkSession, bronze: DataFrame, seed_lines: DataFrame, db: s
         "silver": silver,
         "gold_up_days": publish_table(spark, up, f"{db}.gold_up_days"),
         "gold_moving_average": publish_table(spark, A.moving_average(silver), f"{db}.gold_moving_average"),
-        "gold_pair_compare": publish_table(spark, left.join(F.broadcast(right), "date"), f"{db}.gold_pair_compare"),
+        "gold_pair_compare": publish_table(spark, left.join(right, "date"), f"{db}.gold_pair_compare"),
     }
     report = Q.run_checks(silver, silver_suite(), store_failures=scratch(spark, "check-failures"))
     tables["quality_report"] = publish_table(spark, report, f"{db}.quality_report")
