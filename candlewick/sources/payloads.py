@@ -110,7 +110,8 @@ def parse_payloads(payloads: DataFrame, body: str = "body") -> DataFrame:
     structure_ok = (
         is_object & F.col("asset").isNotNull() & F.col("market").isNotNull() & F.col("_entries").isNotNull()
     )
-    values_ok = F.coalesce(F.forall(F.col("_entries"), _day_is_good), F.lit(False))
+    # Checked on the surviving copies: an earlier copy of a repeated date is never read.
+    values_ok = F.coalesce(F.forall(days, _day_is_good), F.lit(False))
     long_code = (F.length("asset") > MAX_CODE_LENGTH) | (F.length("market") > MAX_CODE_LENGTH)
 
     def has_key(k: str) -> Column:
