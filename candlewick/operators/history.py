@@ -118,3 +118,60 @@ def scd2_timestamp(snapshots: DataFrame, keys: list[str], updated_at: str, carry
     )
     stamp = F.date_format(F.col("valid_from"), "yyyy-MM-dd HH:mm:ss")
     return versions.withColumn("scd_id", md5_key(*[F.col(k) for k in keys], stamp))
+
+
+def scd2_apply_snapshot(
+    history: DataFrame,
+    snapshot: DataFrame,
+    keys: list[str],
+    check_cols: list[str],
+    carry_cols: list[str],
+    snapshot_time,
+) -> DataFrame:
+    """Merge one new snapshot into a tombstone-tracking history (``new_record`` mode).
+
+    ``history`` has keys, carry columns, valid_from, valid_to and
+    is_deleted.  Only open versions can change: one full outer join of the
+    open versions with the snapshot closes changed or vanished versions at
+    ``snapshot_time``, adds a tombstone for each vanished key and opens a
+    version for each new, changed or returning key.  Closed versions pass
+    through untouched.  A snapshot not newer than the history's latest
+    version time changes nothing.
+    """
+    value_cols = list(dict.fromkeys(check_cols + carry_cols))
+    at = F.lit(snapshot_time)
+    latest = history.agg(F.max("valid_from")).first()[0]
+    if latest is not None and snapshot_time <= latest:
+        return history
+    closed = history.filter(F.col("valid_to").isNotNull())
+    open_ = history.filter(F.col("valid_to").isNull())
+    snap = snapshot.select(*keys, *value_cols).dropDuplicates(keys)
+    o = open_.select(*keys, *[F.col(c).alias(f"o_{c}") for c in value_cols], F.col("valid_from").alias("o_from"),
+                     F.col("is_deleted").alias("o_deleted"), F.lit(True).alias("_o"))
+    n = snap.select(*keys, *[F.col(c).alias(f"n_{c}") for c in value_cols], F.lit(True).alias("_n"))
+    j = o.join(n, keys, "full_outer")
+    in_o, in_n = F.col("_o").isNotNull(), F.col("_n").isNotNull()
+    differs = F.lit(False)
+    for c in check_cols:
+        differs = differs | ~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    live = in_o & ~F.coalesce(F.col("o_deleted"), F.lit(False))
+    unchanged = (live & in_n & ~differs) | (in_o & ~live & ~in_n)
+    close_open = in_o & ~unchanged
+    open_new = in_n & ~unchanged
+    tombstone = live & ~in_n
+
+    def version(prefix: str, start, end, deleted) -> list:
+        return [*keys, *[F.col(f"{prefix}{c}").alias(c) for c in carry_cols], start.alias("valid_from"),
+                end.alias("valid_to"), deleted.alias("is_deleted")]
+
+    kept = j.filter(in_o & unchanged).select(*version("o_", F.col("o_from"), F.lit(None).cast(history.schema["valid_to"].dataType), F.col("o_deleted")))
+    ended = j.filter(close_open).select(*version("o_", F.col("o_from"), at.cast(history.schema["valid_to"].dataType), F.col("o_deleted")))
+    started = j.filter(open_new).select(*version("n_", at.cast(history.schema["valid_from"].dataType), F.lit(None).cast(history.schema["valid_to"].dataType), F.lit(False)))
+    nulls = [F.lit(None).cast(history.schema[c].dataType).alias(c) for c in carry_cols]
+    tombs = j.filter(tombstone).select(*keys, *nulls, at.cast(history.schema["valid_from"].dataType).alias("valid_from"),
+                                        F.lit(None).cast(history.schema["valid_to"].dataType).alias("valid_to"), F.lit(True).alias("is_deleted"))
+    cols = history.columns
+    out = closed.select(*cols)
+    for part in (kept, ended, started, tombs):
+        out = out.unionByName(part.select(*[c for c in cols if c in part.columns]), allowMissingColumns=True)
+    return out.select(*cols)

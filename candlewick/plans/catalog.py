@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.hashing import md5_key
 from candlewick.operators.analytics import asof_join
-from candlewick.operators.history import scd2_check, scd2_timestamp, snapshot_calendar
+from candlewick.operators.history import scd2_apply_snapshot, scd2_check, scd2_timestamp, snapshot_calendar
 from candlewick.plans.loads import layer_database
 from candlewick.sinks.publish import publish_table
 from candlewick.sources.tables import read_table
@@ -44,18 +46,54 @@ def catalog_history(extracts: DataFrame) -> DataFrame:
     return v.withColumn("scd_id", md5_key(F.col("asset"), F.col("market"), F.col("valid_from")))
 
 
-def pair_catalog_history(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
-    """Rebuild and publish the catalog history table from every extract.
+PROCESSED_THROUGH = "processed_through"
+
+
+def pair_catalog_history(spark: SparkSession, base_dir: str, table: str | None = None, as_of: str | None = None) -> DataFrame:
+    """Keep the catalog history table up to date with the extracts (up to ``as_of`` if given).
 
-    The history is recomputed from all extracts and swapped in whole, so
-    rerunning with an already processed extract changes nothing.
+    A missing table is built in bulk from the extracts.  An existing one
+    takes only extracts newer than the date recorded in its
+    ``processed_through`` property, one snapshot merge each (a join of the
+    open versions with that extract), so a weekly run touches one extract
+    and an extract already processed changes nothing.  The table is swapped
+    in whole, and each version carries ``scd_id``.
     """
-    history = catalog_history(load_extracts(spark, base_dir))
+    extracts = load_extracts(spark, base_dir)
+    if as_of is not None:
+        extracts = extracts.filter(F.col("extract_date") <= F.lit(dt.date.fromisoformat(as_of)))
     target = table or f"{layer_database(spark)}.pair_catalog_history"
-    published = publish_table(spark, history, target)
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    if not spark.catalog.tableExists(target):
+        history = catalog_history(extracts)
+    else:
+        done = _processed_through(spark, target)
+        history = spark.table(target).drop("scd_id")
+        newer = extracts.select("extract_date").distinct()
+        if done is not None:
+            newer = newer.filter(F.col("extract_date") > F.lit(done))
+        for (day,) in sorted(newer.collect()):
+            snapshot = extracts.filter(F.col("extract_date") == F.lit(day))
+            # Each merge reads the previous state several times: re-partition
+            # by key and checkpoint so neither the plan nor the partition
+            # count grows with every extract applied.
+            merged = scd2_apply_snapshot(history, snapshot, KEY, NAMES, NAMES, day)
+            history = merged.repartition(*KEY).checkpoint()
+        history = history.withColumn("scd_id", md5_key(F.col("asset"), F.col("market"), F.col("valid_from")))
+        if done is not None and newest is not None and newest < done:
+            newest = done
+    published = publish_table(spark, history.select(*KEY, *NAMES, "valid_from", "valid_to", "is_deleted", "scd_id"), target)
+    if newest is not None:
+        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PROCESSED_THROUGH}' = '{newest.isoformat()}')")
     return published.select(*KEY, *NAMES, "valid_from", "valid_to", "is_deleted")
 
 
+def _processed_through(spark: SparkSession, table: str):
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    value = props.get(PROCESSED_THROUGH)
+    return dt.date.fromisoformat(value) if value else None
+
+
 def catalog_bar_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored bars dated while their pair was not trading according to the catalog.
 

@@ -14,6 +14,7 @@ from candlewick.sinks import bronze as B
 from candlewick.sinks.landing import insert_ignore
 from candlewick.operators.staging import silver
 from tests.builders import bar, bars_df
+from tests.compare import assert_same_rows
 
 WEEKS = [dt.date(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(6)]
 KEYS = ["a", "b", "c"]
@@ -124,3 +125,36 @@ def test_reloading_changes_nothing(spark):
     expired_once = _rows(B.read_bars_table(spark, table))
     B.expire(spark, table, dt.date(2024, 1, 20), 18)
     assert _rows(B.read_bars_table(spark, table)) == expired_once and len(expired_once) == 2
+
+
+@SETTINGS
+@given(rows=snapshots, split=st.integers(1, 5))
+def test_incremental_snapshots_equal_the_bulk_history(spark, rows, split):
+    from candlewick.operators.history import scd2_apply_snapshot
+
+    df = spark.createDataFrame(rows, "snap date, k string, v int")
+    dates = sorted({r[0] for r in rows})
+    head = [d for d in dates if d < WEEKS[split]] or dates[:1]
+    history = scd2_check(df.filter(df["snap"].isin(head)), ["k"], ["v"], ["v"], "snap", "new_record")
+    for day in [d for d in dates if d not in head]:
+        history = scd2_apply_snapshot(history, df.filter(df["snap"] == day), ["k"], ["v"], ["v"], day).checkpoint()
+        again = scd2_apply_snapshot(history, df.filter(df["snap"] == day), ["k"], ["v"], ["v"], day)
+        assert _got(again) == _got(history)
+    assert _got(history) == replay_check(rows, "new_record")
+
+
+def test_catalog_job_updates_an_existing_table(spark, sf01):
+    from candlewick.plans.catalog import catalog_history, load_extracts, pair_catalog_history
+    from candlewick.plans.loads import layer_database
+
+    extracts = load_extracts(spark, sf01)
+    dates = sorted(r[0] for r in extracts.select("extract_date").distinct().collect())
+    table = f"{layer_database(spark, 'cat')}.history"
+    pair_catalog_history(spark, sf01, table, as_of=dates[-4].isoformat())
+    updated = pair_catalog_history(spark, sf01, table)
+    full = [tuple(r) for r in catalog_history(extracts).select(*updated.columns).collect()]
+    assert_same_rows([tuple(r) for r in updated.collect()], full, label="incremental history")
+    again = pair_catalog_history(spark, sf01, table)
+    assert_same_rows([tuple(r) for r in again.collect()], full, label="rerun")
+    table_rows = spark.table(table)
+    assert table_rows.select("scd_id").distinct().count() == table_rows.count()
