@@ -16,7 +16,7 @@ from candlewick.operators.aggregates import any_value, bool_or
 from candlewick.operators.calendar import date_spine, preview, series
 from candlewick.operators.bars import event_bars, order_bars, rollup_bars
 from candlewick.operators.staging import daily_moves, drop_incomplete, silver, standardize
-from candlewick.schemas import BAR_COLUMNS, MEASURES, PAIR
+from candlewick.schemas import MEASURES, PAIR
 from candlewick.sources.tables import read_bars, read_table
 
 HOT_ASSET = "VRLX"

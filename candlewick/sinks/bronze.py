@@ -13,7 +13,6 @@ import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS, BAR_SCHEMA
 from candlewick.session import scratch
