@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import language, mixture, secrets, toxicity, urls
+from candlewick.llm import contamination, language, mixture, secrets, toxicity, urls
 from candlewick.sources.tables import read_table
 
 URL_RULES = (
@@ -75,6 +75,13 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id", *map(number, BASE_SECRETS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
 
 
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's overlap with the benchmark: words hit and the items they come from."""
+    found = contamination.find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and the host and path rule that decides."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
