@@ -1,4 +1,4 @@
-"""Small helpers for work on Arrow batches and pandas series inside tasks."""
+"""Helpers of the corpus operators: tables between steps, and batches of texts inside tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from candlewick.session import scratch
 
 SLICE_BYTES = 8 << 20
 
@@ -36,3 +39,11 @@ def _cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
         yield start, stop
         start = stop
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared working folder and read it back: later steps neither recompute nor lose it."""
+    spark = df.sparkSession
+    path = scratch(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

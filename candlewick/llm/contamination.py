@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -28,32 +30,31 @@ def _coarse_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.replace(text, F.lit("Σ"), F.lit("σ"))), BETWEEN_WORDS), "")
 
 
-def _joined(values: str, step: int, how) -> Column:
-    """Combine each value with the one ``step`` places later; the last ``step`` have no partner and fall away."""
-    array = F.col(values)
-    kept = F.greatest(F.size(array) - step, F.lit(0))
-    return F.zip_with(F.slice(array, F.lit(1), kept), F.slice(array, F.lit(step + 1), kept), how)
+def fingerprints(words: Column, short: list[int]) -> Column:
+    """The winnowed hashes of a word array, and the hashes of all its runs of each ``short`` length."""
+    hashed = F.transform(words, lambda w: F.xxhash64(w))
+    # Four of the eight words stand for a run: fewer look-ups, and extension checks every word.
+    runs = _bound(hashed, lambda h: F.transform(h, lambda a, i: F.xxhash64(a, *[F.get(h, i + k) for k in (2, 5, 7)])))
+    least = _bound(runs, lambda r: F.transform(r, lambda a, i: F.least(a, F.get(r, i + 1), F.get(r, i + 2))))
+    whole = [F.transform(_runs(words, n), lambda r: r.a) for n in short]
+    return F.array_distinct(F.concat(least, *whole))
 
 
-def fingerprints(texts: DataFrame, words: str, short: list[int]) -> DataFrame:
-    """Replace the column ``words`` by ``marks``: the winnowed hashes, and hashes of all runs of each ``short`` length."""
-    runs = [F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.xxhash64(F.slice(words, i, n))) for n in short]
-    runs = [F.when(F.size(words) >= n, r).otherwise(F.array().cast("array<bigint>")) for n, r in zip(short, runs)]
-    step = texts.withColumn("short_runs", F.concat(*runs) if runs else F.array().cast("array<bigint>"))
-    step = step.withColumn("marks", F.transform(words, lambda w: F.xxhash64(w))).drop(words)
-    for distance in (1, 2, 4):
-        step = step.withColumn("marks", _joined("marks", distance, lambda a, b: F.xxhash64(a, b)))
-    for distance in (1, 1):
-        step = step.withColumn("marks", _joined("marks", distance, lambda a, b: F.least(a, b)))
-    return step.withColumn("marks", F.array_distinct(F.concat("marks", "short_runs"))).drop("short_runs")
+def _bound(value: Column, use) -> Column:
+    """``use`` applied to ``value``, which is computed once however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _windows(words: str, length: int) -> Column:
+def _runs(words: Column, length: int) -> Column:
     """Every run of ``length`` words as (start, length, two hashes), which together stand for the words."""
-    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("start"), F.lit(length).alias("length"), F.xxhash64(F.slice(words, i, length)).alias("a"),
-        F.xxhash64(F.lit(length), F.slice(words, i, length)).alias("b")))
+    def mark(array: Column) -> Column:
+        rest = range(1, length)
+        every = F.transform(array, lambda w, i: F.struct(
+            i.alias("start"), F.lit(length).alias("length"), F.xxhash64(w, *[F.get(array, i + k) for k in rest]).alias("a"),
+            F.xxhash64(F.lit(length), w, *[F.get(array, i + k) for k in rest]).alias("b")))
+        return F.slice(every, F.lit(1), F.greatest(F.size(array) - (length - 1), F.lit(0)))
+
+    return _bound(words, mark)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,33 +69,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     pages = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     text_key = F.xxhash64("text", F.length("text")).alias("text_key")
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
-    sized = items.select("item_id", exact_words(F.col("text")).alias("words"), _coarse_words(F.col("text")).alias("coarse"))
-    short = sorted(r.n for r in sized.select(F.size("words").alias("n")).where(f"n between 1 and {WINDOW - 1}").distinct().collect())
-
-    marks = fingerprints(sized.select("coarse"), "coarse", short).select(F.explode_outer("marks").alias("mark")).distinct()
-    marked = fingerprints(pages.where("text is not null").select(text_key, _coarse_words(F.col("text")).alias("words")), "words", short)
-    suspects = marked.select("text_key", F.explode_outer("marks").alias("mark")).join(marks, "mark", "left_semi").select("text_key").distinct()
-
-    length = F.least(F.size("words"), F.lit(WINDOW))
-    by_length = [sized.where(length == n).select("item_id", F.explode_outer(_windows("words", n)).alias("w")) for n in [*short, WINDOW]]
-    of_items = by_length[0]
-    for more in by_length[1:]:
-        of_items = of_items.union(more)
-    of_items = of_items.select("w.a", "w.b", "w.length", "item_id").distinct()
-
-    close = pages.select(text_key, "text").where("text is not null").join(suspects, "text_key", "left_semi")
+    items = items.select("item_id", exact_words(F.col("text")).alias("words"), _coarse_words(F.col("text")).alias("coarse"))
+    short = sorted(r.n for r in items.select(F.size("words").alias("n")).where(f"n between 1 and {WINDOW - 1}").distinct().collect())
+    of_items = items.where(F.size("words") >= WINDOW).select("item_id", F.explode_outer(_runs(F.col("words"), WINDOW)).alias("w"))
+    for n in short:
+        of_items = of_items.union(items.where(F.size("words") == n).select("item_id", F.explode_outer(_runs(F.col("words"), n)).alias("w")))
+    of_items = of_items.select("w.a", "w.b", "item_id").distinct()
+
+    marks = items.select(F.explode_outer(fingerprints(F.col("coarse"), short)).alias("mark")).distinct().withColumn("known", F.lit(True))
+    marked = pages.where("text is not null").select(text_key, _coarse_words(F.col("text")).alias("words"))
+    marked = marked.select("text_key", F.size("words").alias("n_words"), F.explode_outer(fingerprints(F.col("words"), short)).alias("mark"))
+    texts = stored(marked.join(_small(marks), "mark", "left").groupBy("text_key").agg(
+        F.first("n_words").cast("long").alias("n_words"), F.max("known").alias("suspect")), "texts")
+
+    close = pages.select(text_key, "text").join(texts.where("suspect").select("text_key"), "text_key", "left_semi")
     close = close.select("text_key", exact_words(F.col("text")).alias("words"))
-    spans = close.select("text_key", F.explode_outer(F.concat(*[_windows("words", n) for n in [*short, WINDOW]])).alias("w"))
-    hits = spans.select("text_key", "w.*").join(of_items.select("a", "b").distinct(), ["a", "b"])
+    spans = close.select("text_key", F.explode_outer(F.concat(*[_runs(F.col("words"), n) for n in [*short, WINDOW]])).alias("w"))
+    hits = spans.select("text_key", "w.*").join(_small(of_items.select("a", "b").distinct()), ["a", "b"])
     by_text = hits.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("spans"),
                                            F.collect_set(F.struct("a", "b")).alias("windows"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.start + s.length - 1))))
     found = by_text.select("text_key", F.size(covered).cast("long").alias("n_hit"), F.explode_outer("windows").alias("w"))
-    found = found.select("text_key", "n_hit", "w.*").join(of_items.select("a", "b", "item_id"), ["a", "b"])
+    found = found.select("text_key", "n_hit", "w.*").join(of_items, ["a", "b"])
     found = found.groupBy("text_key").agg(F.first("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
 
-    counted = pages.select(F.col("id").alias(id_col), text_key,
-                           F.coalesce(F.size(_coarse_words(F.coalesce("text", F.lit("")))), F.lit(0)).cast("long").alias("n_words"))
-    return counted.join(found, "text_key", "left").select(
-        id_col, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    results = texts.select("text_key", "n_words").join(found, "text_key", "left")
+    return pages.select(F.col("id").alias(id_col), text_key).join(results, "text_key", "left").select(
+        id_col, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+
+
+def _small(side: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Broadcast a side of at most ``most`` short rows; leave a larger one to Spark's choice of join."""
+    return F.broadcast(side) if side.limit(most + 1).count() <= most else side
