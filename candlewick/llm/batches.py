@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.session import scratch
 
@@ -47,3 +48,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small(side: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Broadcast a side of at most ``most`` short rows; leave a larger one to Spark's choice of join."""
+    return F.broadcast(side) if side.limit(most + 1).count() <= most else side

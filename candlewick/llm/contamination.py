@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.batches import stored
+from candlewick.llm.batches import small, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -79,13 +79,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     marks = items.select(F.explode_outer(fingerprints(F.col("coarse"), short)).alias("mark")).distinct().withColumn("known", F.lit(True))
     marked = pages.where("text is not null").select(text_key, _coarse_words(F.col("text")).alias("words"))
     marked = marked.select("text_key", F.size("words").alias("n_words"), F.explode_outer(fingerprints(F.col("words"), short)).alias("mark"))
-    texts = stored(marked.join(_small(marks), "mark", "left").groupBy("text_key").agg(
+    texts = stored(marked.join(small(marks), "mark", "left").groupBy("text_key").agg(
         F.first("n_words").cast("long").alias("n_words"), F.max("known").alias("suspect")), "texts")
 
     close = pages.select(text_key, "text").join(texts.where("suspect").select("text_key"), "text_key", "left_semi")
     close = close.select("text_key", exact_words(F.col("text")).alias("words"))
     spans = close.select("text_key", F.explode_outer(F.concat(*[_runs(F.col("words"), n) for n in [*short, WINDOW]])).alias("w"))
-    hits = spans.select("text_key", "w.*").join(_small(of_items.select("a", "b").distinct()), ["a", "b"])
+    hits = spans.select("text_key", "w.*").join(small(of_items.select("a", "b").distinct()), ["a", "b"])
     by_text = hits.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("spans"),
                                            F.collect_set(F.struct("a", "b")).alias("windows"))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.start + s.length - 1))))
@@ -98,8 +98,3 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         id_col, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
-
-
-def _small(side: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Broadcast a side of at most ``most`` short rows; leave a larger one to Spark's choice of join."""
-    return F.broadcast(side) if side.limit(most + 1).count() <= most else side

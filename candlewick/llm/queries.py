@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import contamination, language, mixture, secrets, toxicity, urls
+from candlewick.llm import contamination, jaccard, language, mixture, secrets, toxicity, urls
 from candlewick.sources.tables import read_table
 
 URL_RULES = (
@@ -86,3 +86,8 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and the host and path rule that decides."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.filter_urls(read_table(spark, base_dir, "pages"), rules)
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id."""
+    return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
