@@ -69,7 +69,7 @@ def _sets(text: Column, prefix_only: bool) -> Column:
 
 def _required(n):
     """Common tokens that the first pass asks for in prefixes in hash order."""
-    return n // 20 + 1
+    return F.floor(n / 20) + 1 if isinstance(n, Column) else n // 20 + 1
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,12 +82,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     pages = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     text_key = F.xxhash64("text", F.length("text")).alias("text_key")
-    first = stored(pages.select("id", text_key, _sets(F.col("text"), True).alias("s")).select("id", "text_key", "s.*"), "prefixes")
+    first = pages.select("id", text_key, F.monotonically_increasing_id().alias("row"), _sets(F.col("text"), True).alias("s"))
+    first = stored(first.select("id", "text_key", "row", "s.*"), "prefixes")
 
-    prefixes = first.where("n > 0").select("set_id", "n", "text_key", F.explode("tokens").alias("token"))
+    # One row stands for all copies of a set; exchanges carry two numbers a token and nothing else.
+    originals = stored(first.where("n > 0").groupBy("set_id").agg(F.min("row").alias("row")).select("row"), "originals")
+    prefixes = first.join(small(originals), "row", "left_semi").select("row", F.explode("tokens").alias("token"))
     repeated = prefixes.groupBy("token").agg(F.count("*").alias("df")).where("df > 1").select("token")
-    suspects = prefixes.join(repeated, "token").groupBy("set_id", "n").agg(F.count("*").alias("found"), F.min("text_key").alias("text_key"))
-    suspects = stored(suspects.where(F.col("found") > F.floor(F.col("n") / 20)).select("text_key"), "suspects")
+    found = prefixes.join(repeated, "token").groupBy("row").agg(F.count("*").alias("found"))
+    suspects = first.select("row", "n", "text_key").join(found, "row").where(F.col("found") >= _required(F.col("n")))
+    suspects = stored(suspects.select("text_key"), "suspects")
     near = pages.where("text is not null").select(text_key, "text").join(small(suspects), "text_key", "left_semi")
     sets = stored(near.select(_sets(F.col("text"), False).alias("s")).select("s.*").dropDuplicates(["set_id"]), "sets")
 
@@ -107,9 +111,10 @@ def _rare_tokens(sets: DataFrame) -> DataFrame:
 
     ``matches`` grows with the frequency of the last token of the plain prefix, an estimate of its candidates.
     """
-    tokens = sets.select("set_id", "n", F.explode("tokens").alias("token"))
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    shared = tokens.join(counts, "token").groupBy("set_id", "n").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    shared = tokens.join(counts, "token").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    shared = shared.join(sets.select("set_id", "n"), "set_id")
     # Tokens of no other set come first in the order of rarity and bring no candidates.
     plain = (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1 - (F.col("n") - F.size("shared"))).cast("int")
     cost = F.get("shared", F.col("plain") - 1).df

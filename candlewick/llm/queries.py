@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import contamination, jaccard, language, mixture, secrets, toxicity, urls
+from candlewick.llm import contamination, jaccard, language, mixture, secrets, toxicity, urls, vectors
 from candlewick.sources.tables import read_table
 
 URL_RULES = (
@@ -91,3 +91,8 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of near duplicates, named by its smallest id."""
     return jaccard.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 and its group, named by its smallest id."""
+    return vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
