@@ -66,8 +66,31 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     items with such windows, as sorted strings; items without an id hit words but are not
     listed.  Null and empty texts have no words; repeated rows each keep their result.
     """
-    pages = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    text_key = F.xxhash64("text", F.length("text")).alias("text_key")
+    texts, found = _match(docs, benchmark, text_col, item_col, item_text_col)
+    results = texts.select("text_key", "n_words").join(found, "text_key", "left")
+    pages = docs.select(F.col(id_col), _text_key(F.col(text_col)).alias("text_key"))
+    return pages.join(results, "text_key", "left").select(
+        id_col, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text") -> DataFrame:
+    """The documents that hold no benchmark window, with their columns unchanged."""
+    _, found = _match(docs, benchmark, text_col, item_col, item_text_col)
+    hit = stored(found.select(F.col("text_key").alias("hit_key")), "contaminated")
+    return docs.join(small(hit), _text_key(docs[text_col]) == F.col("hit_key"), "left_anti")
+
+
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text, F.length(text))
+
+
+def _match(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str) -> tuple[DataFrame, DataFrame]:
+    """All texts (text_key, n_words, suspect), and those with benchmark windows (text_key, n_hit, item_ids)."""
+    pages = docs.select(F.col(text_col).alias("text"))
+    text_key = _text_key(F.col("text")).alias("text_key")
     items = benchmark.select(F.col(item_col).cast("string").alias("item_id"), F.col(item_text_col).alias("text")).where("text is not null")
     items = items.select("item_id", exact_words(F.col("text")).alias("words"), _coarse_words(F.col("text")).alias("coarse"))
     short = sorted(r.n for r in items.select(F.size("words").alias("n")).where(f"n between 1 and {WINDOW - 1}").distinct().collect())
@@ -92,9 +115,4 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     found = by_text.select("text_key", F.size(covered).cast("long").alias("n_hit"), F.explode_outer("windows").alias("w"))
     found = found.select("text_key", "n_hit", "w.*").join(of_items, ["a", "b"])
     found = found.groupBy("text_key").agg(F.first("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-
-    results = texts.select("text_key", "n_words").join(found, "text_key", "left")
-    return pages.select(F.col("id").alias(id_col), text_key).join(results, "text_key", "left").select(
-        id_col, F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+    return texts, found

@@ -80,8 +80,42 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and empty texts have no shingles and link with nothing.  Repeated rows each keep their row.
     Null ids are reachable but never name a component.
     """
+    rows = _grouped(docs, id_col, text_col)
+    names = rows.where("n > 0").groupBy("group").agg(F.min("id").alias("component_id"))
+    return rows.join(names, "group", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group the row with the smallest id stays.
+
+    Ids that are null come last; of rows equal in id and text one stays.  Documents without
+    shingles all stay.  Columns are unchanged.
+    """
+    rows = _grouped(docs, id_col, text_col)
+    order = F.struct(F.col("id").isNull(), "id", "text_key")
+    best = rows.where("n > 0").groupBy("group").agg(F.min_by(F.struct("id", "text_key"), order).alias("best")).select("best.*")
+    copies = rows.where("n > 0").groupBy("id", "text_key").agg(F.count("*").alias("copies"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    best = stored(copies.join(best.select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")), same).select(
+        "kept_id", "kept_key", "copies"), "kept")
+    empty = rows.where("n = 0").select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    match = docs[id_col].eqNullSafe(F.col("kept_id")) & (_text_key(docs[text_col]) == F.col("kept_key"))
+    once = best.where("copies = 1").drop("copies").union(empty)
+    again = best.where("copies > 1").drop("copies")
+    return docs.join(small(once), match, "left_semi").union(
+        docs.join(small(again), match, "left_semi").dropDuplicates([id_col, text_col]))
+
+
+def _text_key(text: Column) -> Column:
+    return F.xxhash64(text, F.length(text))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text_key, n, group) of every document; documents linked directly or through others share a group."""
     pages = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    text_key = F.xxhash64("text", F.length("text")).alias("text_key")
+    text_key = _text_key(F.col("text")).alias("text_key")
     first = pages.select("id", text_key, F.monotonically_increasing_id().alias("row"), _sets(F.col("text"), True).alias("s"))
     first = stored(first.select("id", "text_key", "row", "s.*"), "prefixes")
 
@@ -96,14 +130,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(near.select(_sets(F.col("text"), False).alias("s")).select("s.*").dropDuplicates(["set_id"]), "sets")
 
     groups = _connect(sets)
-    named = first.where("n > 0").select("id", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "id", F.coalesce("component", "set_id").alias("group"))
-    names = named.groupBy("group").agg(F.min("id").alias("component_id"))
-    whole = first.select("id", "n", "set_id").join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "id", "n", F.coalesce("component", "set_id").alias("group"))
-    linked = whole.join(names, "group", "left")
-    return linked.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    return first.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "id", "text_key", "n", F.coalesce("component", "set_id").alias("group"))
 
 
 def _rare_tokens(sets: DataFrame) -> DataFrame:

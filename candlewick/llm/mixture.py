@@ -51,7 +51,7 @@ def split_quotas(counts: np.ndarray, shards: int, rng: np.random.Generator) -> n
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[float, ...] = (1, 2, 3), limit: float = 3, shards: int = 16, docs_per_block: int = 256,
              max_blocks: int = 4096, seed: int = 11) -> DataFrame:
-    """``docs`` with what the mix takes of each row, in columns named ``mix_*``.
+    """``docs`` with what the mix takes of each row, in columns named ``mix_*``, which replace any of such names.
 
     Adds mix_size (words), mix_source_words, mix_target (its source's), mix_taken
     (words taken, repeats counted) and mix_draws, an array of (shard, words), one for each time the row is taken.
@@ -63,6 +63,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     ``max_blocks`` for a source.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
+    docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
     sized = docs.withColumn("mix_size", word_count(F.col(text_col)))
     sized = sized.withColumn("mix_hash", F.xxhash64(F.lit(seed), F.col(id_col), F.col("mix_size")))
     keys = sized.select(F.col(source_col).alias("source"), "mix_size", "mix_hash")

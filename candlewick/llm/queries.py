@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import contamination, jaccard, language, mixture, secrets, toxicity, urls, vectors
+from candlewick.llm import contamination, jaccard, language, mixture, repeats, secrets, toxicity, urls, vectors
+from candlewick.llm.batches import small
 from candlewick.sources.tables import read_table
 
 URL_RULES = (
@@ -26,17 +27,17 @@ def _held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model of ``labels.toxic`` learned from the documents that are not held out."""
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").dropna().distinct()
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text").where(~_held_out())
-    return toxicity.fit(docs.join(labels, "doc_id"))
+    known = labels.select("doc_id", "toxic").dropna().distinct()
+    return toxicity.fit(docs.select("doc_id", "text").where(~_held_out()).join(small(known), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity score, whether it reaches 0.3, and the offending words' offsets."""
-    found = toxicity.toxic_spans(F.col("text"), toxicity_model(spark, base_dir))
-    docs = read_table(spark, base_dir, "documents").select("doc_id", _held_out().alias("held_out"), found.alias("found"))
+    docs = read_table(spark, base_dir, "documents")
+    found = toxicity.toxic_spans(F.col("text"), toxicity_model(docs, read_table(spark, base_dir, "labels")))
+    docs = docs.select("doc_id", _held_out().alias("held_out"), found.alias("found"))
     score = F.col("found.score")
     return docs.select("doc_id", "held_out", score.alias("score"), (score >= 0.3).cast("int").alias("predicted"),
                        F.col("found.spans").alias("spans"))
@@ -96,3 +97,9 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding's links at a cosine of 0.9 and its group, named by its smallest id."""
     return vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is inside repeated 400-byte strings, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
