@@ -14,19 +14,19 @@ DIFF_PARTS = ("year", "quarter", "month", "week", "day", "hour", "minute", "seco
 ADD_PARTS = ("year", "quarter", "month", "week", "day", "hour", "minute", "second")
 
 
-def date_add(part: str, n: int | Column, value: Column) -> Column:
-    """Add n calendar units; month arithmetic clamps to the month's last day."""
+def date_add(part: str, n: int | Column, value: Column, with_time: bool = False) -> Column:
+    """Add n calendar units; month arithmetic clamps to the month's last day.
+
+    Steps of a month or more keep a timestamp's time of day.  Weeks and days give
+    a date unless ``with_time`` asks for a timestamp.  Shorter steps give a timestamp.
+    """
     n = n if isinstance(n, Column) else F.lit(n)
-    if part == "year":
-        return F.add_months(value, n * 12)
-    if part == "quarter":
-        return F.add_months(value, n * 3)
-    if part == "month":
-        return F.add_months(value, n)
-    if part == "week":
-        return F.date_add(value, n * 7)
-    if part == "day":
-        return F.date_add(value, n)
+    months = {"year": 12, "quarter": 3, "month": 1}
+    if part in months:
+        return value + F.make_ym_interval(F.lit(0), n * months[part])
+    if part in ("week", "day"):
+        n = n * 7 if part == "week" else n
+        return F.timestamp_add("DAY", n, value) if with_time else F.date_add(value, n)
     if part in ("hour", "minute", "second"):
         return F.timestamp_add(part.upper(), n, value)
     raise ValueError(f"unsupported date part: {part}")
@@ -56,10 +56,8 @@ def date_diff(start: Column, end: Column, part: str) -> Column:
         return (F.datediff(sunday_on_or_before(end), sunday_on_or_before(start)) / 7).cast("int")
     if part == "day":
         return F.datediff(end.cast("date"), start.cast("date"))
-    if part in ("hour", "minute", "second"):
-        return F.timestampdiff(part.upper(), _trunc_ts(part, start), _trunc_ts(part, end))
-    if part in ("millisecond", "microsecond"):
-        return F.timestampdiff(part.upper(), start, end)
+    if part in DIFF_PARTS:
+        return F.timestamp_diff(part.upper(), _trunc_ts(part, start), _trunc_ts(part, end))
     raise ValueError(f"unsupported date part: {part}")
 
 

@@ -13,7 +13,7 @@ def hash_text(value: Column) -> Column:
 
 def decimal_text(value: Column, scale: int = 8) -> Column:
     """A decimal written plainly with exactly ``scale`` places, no exponent."""
-    return value.cast(f"decimal(38,{scale})").cast("string")
+    return F.call_function("format_number", value.cast(f"decimal(38,{scale})"), F.lit("0." + "0" * scale))
 
 
 def pipe_key(*parts: Column) -> Column:

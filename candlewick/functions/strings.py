@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def concat_strict(*cols: Column) -> Column:
-    """Concatenation that is null when any input is null."""
-    return F.concat(*cols)
-
-
 def position(needle: str, haystack: Column) -> Column:
     """1-based position of a literal substring, 0 when absent."""
     return F.instr(haystack, needle)
@@ -30,4 +25,4 @@ def split_part(text: Column, delimiter: str, part: int) -> Column:
 
 def strip_one_cr(text: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF line ends."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")

@@ -163,7 +163,8 @@ def forward_fill_daily(df: DataFrame, col: str = "close") -> DataFrame:
 
 def missing_days(df: DataFrame) -> DataFrame:
     """Calendar days with no bar inside each pair's first-to-last range, with the gap length."""
-    rows = df.select(*PAIR, "date").distinct()
+    # A repeated date has a gap of -1 and drops out with the unbroken days.
+    rows = df.select(*PAIR, "date")
     nxt = F.lead("date").over(_series())
     gaps = rows.withColumn("_next", nxt).withColumn("gap_days", F.datediff("_next", "date") - 1).filter(F.col("gap_days") > 0)
     return gaps.select(

@@ -6,7 +6,7 @@ key and never collect a batch on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,12 +65,8 @@ def merge(
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], eligible.alias("_eligible"), F.lit(True).alias("_t"))
     b = batch.select(*[F.col(c).alias(f"b_{c}") for c in cols]).withColumn("_b", F.lit(True))
     if check_single_match:
-        # Rows per batch key, joined back on the key: both sides are then
-        # partitioned by key, which the merge join below reuses.
-        per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
-            *[F.col(k).alias(f"n_{k}") for k in keys], "_n"
-        )
-        b = b.join(per_key, [b[f"b_{k}"].eqNullSafe(per_key[f"n_{k}"]) for k in keys]).drop(*[f"n_{k}" for k in keys])
+        # The window needs the batch partitioned by key, as the merge join below does.
+        b = b.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*[f"b_{k}" for k in keys])))
     cond = [t[f"t_{k}"] == b[f"b_{k}"] for k in keys] + [t["_eligible"]]
     joined = t.join(b, cond, "full_outer")
     matched = F.coalesce(F.col("_t"), F.lit(False)) & F.coalesce(F.col("_b"), F.lit(False))

@@ -87,51 +87,50 @@ def next_day_direction(silver: DataFrame, holdout_fraction: float = 0.2, seed: i
     )
 
 
-def return_shape_clusters(silver: DataFrame, weeks: int = 52, k: int = 4, seed: int = 11) -> DataFrame:
-    """Cluster pairs by the z-scored shape of their weekly returns over the last ``weeks`` weeks.
+def return_shape_clusters(silver: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
+    """Cluster pairs by the z-scored shape of their daily returns over the whole history.
 
-    Each pair becomes a fixed-length vector (missing weeks count as no move),
+    Each pair becomes a vector with a place for every day between the first and
+    the last bar of any pair (days without a return count as no move),
     standardised within the pair so clusters group co-moving shapes rather
     than volatility levels.
     """
     rows = silver.select(*PAIR, F.col("date").cast("date").alias("date"), "close").filter(F.col("close") > 0)
-    rows = rows.withColumn("week", F.date_trunc("week", F.col("date").cast("timestamp")).cast("date"))
-    weekly = rows.groupBy(*PAIR, "week").agg(F.max(F.struct("date", "close"))["close"].alias("close"))
-    w = Window.partitionBy(*PAIR).orderBy("week")
-    weekly = weekly.withColumn("ret", F.log(F.col("close").cast("double") / F.lag("close").over(w).cast("double")))
-    end = weekly.agg(F.max("week")).first()[0]
-    weekly = weekly.withColumn("idx", (F.datediff(F.lit(end), "week") / 7).cast("int"))
-    weekly = weekly.filter((F.col("idx") < weeks) & F.col("ret").isNotNull())
+    span = rows.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    days = (span["last"] - span["first"]).days + 1 if span["last"] else 1
+    w = Window.partitionBy(*PAIR).orderBy("date")
+    daily = rows.withColumn("ret", F.log(F.col("close").cast("double") / F.lag("close").over(w).cast("double")))
+    daily = daily.withColumn("idx", F.datediff("date", F.lit(span["first"]))).filter(F.col("ret").isNotNull())
     stats = Window.partitionBy(*PAIR)
-    weekly = weekly.withColumn(
+    daily = daily.withColumn(
         "z",
         F.when(F.stddev_pop("ret").over(stats) > 0, (F.col("ret") - F.avg("ret").over(stats)) / F.stddev_pop("ret").over(stats)).otherwise(0.0),
     )
-    per_pair = weekly.groupBy(*PAIR).agg(F.map_from_entries(F.collect_list(F.struct("idx", "z"))).alias("m"), F.count(F.lit(1)).alias("n_weeks"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    data = per_pair.select(*PAIR, "n_weeks", array_to_vector(vec).alias("features"))
+    per_pair = daily.groupBy(*PAIR).agg(F.map_from_entries(F.collect_list(F.struct("idx", "z"))).alias("m"), F.count(F.lit(1)).alias("n_days"))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
+    data = per_pair.select(*PAIR, "n_days", array_to_vector(vec).alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
     out = model.transform(data)
-    return out.select(*PAIR, F.col("cluster").cast("int"), "n_weeks")
+    return out.select(*PAIR, F.col("cluster").cast("int"), "n_days")
 
 
-def volume_forecast(silver: DataFrame, horizon: int = 7, history: int = 90, level_bars: int = 28) -> DataFrame:
-    """Per pair: log-volume level plus weekday effects, forecast for the next ``horizon`` days.
+def volume_forecast(silver: DataFrame, horizon: int = 7, half_life: float = 28) -> DataFrame:
+    """Per pair: log-volume level plus weekday effects, forecast for the ``horizon`` days after its last bar.
 
-    Fitted by aggregation over each pair's last ``history`` bars: the level
-    is the mean log volume of the last ``level_bars`` bars, a weekday's
+    Fitted by aggregation over all bars with a positive volume: the level is the mean log
+    volume with a weight that halves every ``half_life`` bars back, a weekday's
     effect the mean deviation of its bars from the pair's mean.
     """
-    rows = silver.select(*PAIR, F.col("date").cast("date").alias("date"), "volume").filter(F.col("volume") > 0)
+    bars = silver.select(*PAIR, F.col("date").cast("date").alias("date"), "volume")
+    last = bars.groupBy(*PAIR).agg(F.max("date").alias("last_date"))
     w = Window.partitionBy(*PAIR).orderBy(F.col("date").desc())
-    rows = rows.withColumn("age", F.row_number().over(w)).filter(F.col("age") <= history)
+    rows = bars.filter(F.col("volume") > 0).withColumn("weight", F.pow(F.lit(0.5), (F.row_number().over(w) - 1) / half_life))
     rows = rows.withColumns({"lv": F.log(F.col("volume").cast("double")), "wd": F.dayofweek("date")})
     pair_stats = rows.groupBy(*PAIR).agg(
         F.avg("lv").alias("mean_lv"),
-        F.avg(F.when(F.col("age") <= level_bars, F.col("lv"))).alias("level"),
-        F.max("date").alias("last_date"),
+        (F.sum(F.col("weight") * F.col("lv")) / F.sum("weight")).alias("level"),
         F.count(F.lit(1)).alias("n_bars"),
-    )
+    ).join(last, PAIR)
     effects = rows.join(pair_stats, PAIR).groupBy(*PAIR, "wd").agg(F.avg(F.col("lv") - F.col("mean_lv")).alias("effect"))
     ahead = pair_stats.select(*PAIR, "level", "n_bars", F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date"))
     ahead = ahead.withColumn("wd", F.dayofweek("forecast_date"))

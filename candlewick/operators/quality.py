@@ -128,13 +128,13 @@ def table_diff(actual: DataFrame, expected: DataFrame, cols: list[str] | None =
                labels: tuple[str, str] = ("actual_only", "expected_only")) -> DataFrame:
     """Rows found on one side only (multiset difference both ways), labelled by side.
 
-    Rows compare on all listed columns; a null equals a null.
+    Rows compare on all listed columns; a null equals a null.  Each side is read once.
     """
     cols = cols or actual.columns
-    a, e = actual.select(*cols), expected.select(*cols)
-    left = a.exceptAll(e).withColumn(side_col, F.lit(labels[0]))
-    right = e.exceptAll(a).withColumn(side_col, F.lit(labels[1]))
-    return left.unionByName(right).select(side_col, *cols)
+    sides = actual.select(*cols, F.lit(1).alias("_n")).unionByName(expected.select(*cols, F.lit(-1).alias("_n")))
+    surplus = sides.groupBy(*cols).agg(F.sum("_n").cast("int").alias("_n")).filter("_n != 0")
+    side = F.when(F.col("_n") > 0, labels[0]).otherwise(labels[1])
+    return surplus.select(F.explode(F.array_repeat(side, F.abs("_n"))).alias(side_col), *cols)
 
 
 @dataclass

@@ -10,11 +10,6 @@ from candlewick.schemas import BAR_COLUMNS
 SILVER_COLUMNS = BAR_COLUMNS + ["day_change", "day_range"]
 
 
-def tag_series(df: DataFrame, asset: str, market: str, time_col: str = "timestamp") -> DataFrame:
-    """Rename the time column to ``date`` and add constant asset and market columns."""
-    return df.withColumnRenamed(time_col, "date").withColumns({"asset": F.lit(asset), "market": F.lit(market)})
-
-
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``cols`` (default: the eight bar columns).
 

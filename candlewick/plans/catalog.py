@@ -22,10 +22,21 @@ def load_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "pair_extracts")
 
 
-def pair_history_timestamp(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versions that change only when last_refreshed passes the open version's start."""
-    versions = scd2_timestamp(load_extracts(spark, base_dir), KEY, "last_refreshed", NAMES, "extract_date")
-    return versions.select(*KEY, *NAMES, "valid_from", "valid_to", "scd_id")
+def pair_history_timestamp(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Versions that change only when last_refreshed passes the open version's start.
+
+    The history is kept in a table; a rerun without newer extracts leaves it as it is.
+    """
+    extracts = load_extracts(spark, base_dir)
+    target = table or f"{layer_database(spark)}.pair_history_timestamp"
+    newest = extracts.agg(F.max("extract_date")).first()[0]
+    done = _processed_through(spark, target) if spark.catalog.tableExists(target) else None
+    if done is not None and (newest is None or newest <= done):
+        return spark.table(target)
+    versions = scd2_timestamp(extracts, KEY, "last_refreshed", NAMES, "extract_date")
+    published = publish_table(spark, versions.select(*KEY, *NAMES, "valid_from", "valid_to", "scd_id"), target)
+    _mark_processed(spark, target, newest)
+    return published
 
 
 def pair_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +83,10 @@ def pair_catalog_history(spark: SparkSession, base_dir: str, table: str | None =
         newer = extracts.select("extract_date").distinct()
         if done is not None:
             newer = newer.filter(F.col("extract_date") > F.lit(done))
-        for (day,) in sorted(newer.collect()):
+        days = sorted(newer.collect())
+        if done is not None and not days:
+            return spark.table(target).drop("scd_id")
+        for (day,) in days:
             snapshot = extracts.filter(F.col("extract_date") == F.lit(day))
             # Each merge reads the previous state several times: re-partition
             # by key and checkpoint so neither the plan nor the partition
@@ -83,11 +97,15 @@ def pair_catalog_history(spark: SparkSession, base_dir: str, table: str | None =
         if done is not None and newest is not None and newest < done:
             newest = done
     published = publish_table(spark, history.select(*KEY, *NAMES, "valid_from", "valid_to", "is_deleted", "scd_id"), target)
-    if newest is not None:
-        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PROCESSED_THROUGH}' = '{newest.isoformat()}')")
+    _mark_processed(spark, target, newest)
     return published.select(*KEY, *NAMES, "valid_from", "valid_to", "is_deleted")
 
 
+def _mark_processed(spark: SparkSession, table: str, day: dt.date | None) -> None:
+    if day is not None:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PROCESSED_THROUGH}' = '{day.isoformat()}')")
+
+
 def _processed_through(spark: SparkSession, table: str):
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     value = props.get(PROCESSED_THROUGH)

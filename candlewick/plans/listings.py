@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.arrays import array_concat
 from candlewick.functions.casts import equals
+from candlewick.functions.numeric import parse_decimal
 from candlewick.functions.strings import strip_one_cr
 from candlewick.operators.aggregates import listagg
 from candlewick.operators.graph import connected_components, hops_to, pair_graph
 from candlewick.operators.incremental import align_and_append
 from candlewick.operators.setops import union_all
-from candlewick.schemas import BAR_COLUMNS
+from candlewick.schemas import BAR_COLUMNS, PRICE, VOLUME
 from candlewick.sources.seeds import seed_bars, type_seed_lines
 from candlewick.sources.tables import read_bars, read_table
 
@@ -40,11 +41,14 @@ def seed_file_strings(spark: SparkSession, base_dir: str) -> DataFrame:
 def seed_safe_cast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seed close and volume cast forgivingly to decimals, and a null-safe open = close test."""
     lines = read_table(spark, base_dir, "seed_prices")
-    typed = type_seed_lines(lines).select("seed_file", "line_no", F.col("close").alias("close_value"), F.col("volume").alias("volume_value"))
-    same = lines.select(
-        "seed_file", "line_no", equals(strip_one_cr(F.col("open")), strip_one_cr(F.col("close")), null_safe=True).alias("open_equals_close")
+    text = {c: strip_one_cr(F.col(c)) for c in ("open", "close", "volume")}
+    return lines.select(
+        "seed_file",
+        "line_no",
+        parse_decimal(text["close"], PRICE).alias("close_value"),
+        parse_decimal(text["volume"], VOLUME).alias("volume_value"),
+        equals(text["open"], text["close"], null_safe=True).alias("open_equals_close"),
     )
-    return typed.join(same, ["seed_file", "line_no"])
 
 
 def all_series_union(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -184,8 +184,9 @@ def approx_close_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bar_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Seeded Bernoulli sample of stored bars."""
-    return read_bars(spark, base_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sample of stored bars by a hash of the seed and the bar's key, so file layout has no influence."""
+    chance = F.pmod(F.xxhash64(F.lit(seed), "date", "asset", "market"), F.lit(1_000_000)) / 1_000_000
+    return read_bars(spark, base_dir).filter(chance < fraction)
 
 
 def bronze_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

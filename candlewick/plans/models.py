@@ -14,7 +14,7 @@ def next_day_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pair_return_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Cluster pairs by the shape of their weekly return series."""
+    """Cluster pairs by the shape of their daily return series."""
     return M.return_shape_clusters(load_silver(spark, base_dir), k=k)
 
 

@@ -19,14 +19,15 @@ from candlewick.operators.incremental import backfill, latest_per_key, merge
 from candlewick.operators import quality as Q
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PAIR
 from candlewick.session import scratch
+from candlewick.sinks.bronze import replace_partitions
 from candlewick.sinks.landing import insert_ignore, report_inserted
 from candlewick.sources.payloads import MAX_CODE_LENGTH, flatten_payloads, parse_payloads, payload_bars
-from candlewick.sources.tables import read_bars, read_table, spread
+from candlewick.sources.tables import read_bars, read_table
 
 
 def load_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The payload table, spread over all cores when it arrives in too few splits."""
-    return spread(read_table(spark, base_dir, "api_payloads"))
+    """The payload table as it is laid out."""
+    return read_table(spark, base_dir, "api_payloads")
 
 
 def valid_bars(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
@@ -145,6 +146,11 @@ def enforce_contract(batch: DataFrame) -> DataFrame:
     return Q.enforce(batch, BAR_SCHEMA, BAR_KEY, PAIR, MAX_CODE_LENGTH)
 
 
+def load_contracted_bars(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Replace the batch's dates in bronze, or refuse the batch and leave the table as it is when it breaks the contract."""
+    replace_partitions(spark, table, enforce_contract(batch))
+
+
 def bronze_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contract violations of the latest accepted payload bar per key, counted by kind."""
     bars = payload_bars(load_payloads(spark, base_dir), "accepted")

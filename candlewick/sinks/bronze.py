@@ -13,6 +13,7 @@ import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_COLUMNS, BAR_SCHEMA
 from candlewick.session import scratch
@@ -82,9 +83,8 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     Rows of other pairs on those dates are kept, unlike ``replace_partitions``.
     The touched partitions are rebuilt aside, then swapped in.
     """
-    stored = spark.table(table).select(*TABLE_COLUMNS)
-    dates = batch.select("date").distinct()
-    touched = stored.join(dates, "date", "left_semi")
+    dates = [r["date"] for r in batch.select("date").distinct().collect()]
+    touched = spark.table(table).select(*TABLE_COLUMNS).filter(F.col("date").isin(dates))
     kept = touched.join(batch.select(*keys), keys, "left_anti")
     merged = kept.select(*TABLE_COLUMNS).unionByName(batch.select(*TABLE_COLUMNS))
     replace_partitions(spark, table, merged, stage=True)

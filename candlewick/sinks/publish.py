@@ -12,13 +12,22 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Full rebuild under a temporary name, then a rename: a failed build keeps the old table."""
-    building = f"{name}__building"
+    """Full rebuild under a temporary name, then a swap: a failed build keeps the old table.
+
+    The old table is renamed aside before the swap and dropped after it, so a
+    crash never leaves neither; the next build puts a table left aside back first.
+    """
+    building, aside = f"{name}__building", f"{name}__replaced"
+    if spark.catalog.tableExists(aside) and not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {aside}")
     spark.sql(f"DROP TABLE IF EXISTS {building}")
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(building)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
     spark.sql(f"ALTER TABLE {building} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {aside}")
     return spark.table(name)

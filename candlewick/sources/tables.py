@@ -14,17 +14,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer splits than the session's parallelism across all cores.
-
-    CPU-heavy parsing of a table stored as a few large row groups would
-    otherwise run in one task.  An input that already has enough splits, as
-    any large table does, is returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
-
-
 def read_bars(spark: SparkSession, base_dir: str, name: str = "bronze_bars") -> DataFrame:
     """A bar table (bronze or landing) in the standard column order."""
     return read_table(spark, base_dir, name).select(*BAR_COLUMNS)

@@ -34,9 +34,11 @@ log = logging.getLogger(__name__)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or any path that fits a pattern, exists."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0
 
 
 def ranked_updates(bars: DataFrame, landing: DataFrame | None, first_valid_id: int | None) -> DataFrame:
@@ -70,7 +72,8 @@ class BronzeIngest:
         saved = f"{self.state_dir}/landing_flush/batch_id={batch_id}"
         if _exists(self.spark, saved + "/_SUCCESS"):
             return self.spark.read.parquet(saved)
-        if _exists(self.spark, f"{self.state_dir}/landing_flush"):
+        # A folder without its success mark is half-written: landing still holds those rows.
+        if _exists(self.spark, f"{self.state_dir}/landing_flush/*/_SUCCESS"):
             return None
         rows = self.spark.table(self.landing_table).select(*BAR_COLUMNS)
         rows.write.mode("overwrite").parquet(saved)
@@ -92,10 +95,6 @@ class BronzeIngest:
             has_bars = (summary["most_days"] or 0) > 0
             landing = self._landing_for(batch_id)
             updates = ranked_updates(parsed_bars(parsed, "valid"), landing, summary["first_valid"])
-            if has_bars:
-                # Retention runs after this load anyway; older rows would be written and dropped.
-                cutoff = self.as_of - dt.timedelta(days=self.days)
-                updates = updates.filter(F.col("date") >= F.lit(cutoff))
             staged = f"{self.state_dir}/updates/batch_id={batch_id}"
             updates.write.mode("overwrite").parquet(staged)
             updates = spark.read.parquet(staged)
@@ -105,6 +104,10 @@ class BronzeIngest:
             )
             for row in sorted(counts):
                 log.info("batch %d: %d rows for %s", batch_id, row["count"], row["date"])
+            if has_bars:
+                # Retention runs after this load anyway; older rows would be written and dropped.
+                cutoff = self.as_of - dt.timedelta(days=self.days)
+                updates = updates.filter(F.col("date") >= F.lit(cutoff))
             if counts:
                 B.upsert_partitions(spark, self.bronze_table, updates, BAR_KEY)
             if landing is not None:

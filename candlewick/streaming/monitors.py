@@ -30,9 +30,9 @@ def with_outcome(payloads: DataFrame) -> DataFrame:
     )
 
 
-def hourly_outcomes(payloads: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Payloads per (hour of arrival, outcome)."""
-    rows = with_outcome(payloads).withWatermark("received_at", delay)
+def hourly_outcomes(payloads: DataFrame) -> DataFrame:
+    """Payloads per (hour of arrival, outcome); no watermark, so none is too late to count."""
+    rows = with_outcome(payloads)
     agg = rows.groupBy(F.window("received_at", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("payloads"))
     return agg.select(
         F.col("window.start").cast("timestamp_ntz").alias("window_start"),
@@ -42,9 +42,9 @@ def hourly_outcomes(payloads: DataFrame, delay: str = "2 hours") -> DataFrame:
     )
 
 
-def sliding_market_load(payloads: DataFrame, length: str = "24 hours", slide: str = "6 hours", delay: str = "2 days") -> DataFrame:
-    """Loadable payloads per market in sliding windows of arrival time."""
-    rows = with_outcome(payloads).filter(F.col("outcome") == "ok").withWatermark("received_at", delay)
+def sliding_market_load(payloads: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+    """Loadable payloads per market in sliding windows of arrival time; none is too late to count."""
+    rows = with_outcome(payloads).filter(F.col("outcome") == "ok")
     agg = rows.groupBy(F.window("received_at", length, slide), "requested_market").agg(F.count(F.lit(1)).alias("payloads"))
     return agg.select(
         F.col("window.start").cast("timestamp_ntz").alias("window_start"),

@@ -37,7 +37,7 @@ def test_clusters_separate_opposite_shapes(spark):
             weekly = 1 + sign * 0.05 * math.sin(i / 7.0)
             price = price * (1 + (weekly - 1) / 7)
             rows.append(bar(dt.date(2024, 1, 1) + dt.timedelta(days=i), price, price, price, round(price * (1 + 0.001 * p), 6), 1, f"A{p}", "USD"))
-    out = {r["asset"]: r["cluster"] for r in return_shape_clusters(silver(bars_df(spark, rows)), weeks=20, k=2).collect()}
+    out = {r["asset"]: r["cluster"] for r in return_shape_clusters(silver(bars_df(spark, rows)), k=2).collect()}
     assert len({out["A0"], out["A1"], out["A2"]}) == 1 and len({out["A3"], out["A4"], out["A5"]}) == 1
     assert out["A0"] != out["A3"]
 
