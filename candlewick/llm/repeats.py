@@ -21,7 +21,7 @@ REACH = LENGTH // 2
 GRAM = 16
 PLACE_BITS = np.uint64(30)
 BASE = 0x5851F42D4C957F2D
-STRETCH = "array<struct<low: int, high: int, core: long, whole: long>>"
+STRETCH = "low array<int>, high array<int>, core array<long>, whole array<long>"
 _rng = np.random.default_rng(20)
 CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -47,11 +47,11 @@ class Hashes:
         return code ^ (code >> np.uint64(29))
 
 
-def stretches(data: bytes) -> pd.DataFrame:
+def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs low..high of string starts with one anchor; hashes of what follows the anchor and of all their strings."""
     starts = len(data) - LENGTH + 1
     if starts < 1:
-        return pd.DataFrame({c: [] for c in ("low", "high", "core", "whole")}, dtype="int64")
+        return (np.zeros(0, np.int64),) * 4
     hashes = Hashes(data)
     place = np.arange(starts + REACH - 1)
     ranked = hashes.of(place, place + GRAM) >> PLACE_BITS << PLACE_BITS | place.astype(np.uint64)
@@ -65,7 +65,7 @@ def stretches(data: bytes) -> pd.DataFrame:
     high = np.r_[low[1:] - 1, starts - 1]
     at = anchor[low]
     whole = hashes.of(low, high + LENGTH) ^ ((at - low) * 512 + high - low).astype(np.uint64)
-    return pd.DataFrame({"low": low, "high": high, "core": hashes.of(at, at + REACH).view(np.int64), "whole": whole.view(np.int64)})
+    return low, high, hashes.of(at, at + REACH).view(np.int64), whole.view(np.int64)
 
 
 def _bytes(text: str | None) -> bytes:
@@ -85,10 +85,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     long_texts = pages.where(F.octet_length("text") >= LENGTH).select(text_key, "text")
 
     @F.pandas_udf(STRETCH)
-    def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: stretches(_bytes(t)).to_dict("records"))
+    def cut(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([stretches(_bytes(t)) for t in texts], columns=["low", "high", "core", "whole"])
 
-    found = stored(long_texts.select("text_key", F.explode_outer(cut("text")).alias("s")).select("text_key", "s.*"), "stretches")
+    found = stored(_unnested(long_texts.select("text_key", cut("text").alias("s"))), "stretches")
     kinds = found.groupBy("core", "whole").agg(F.count("*").alias("n"))
     mixed = kinds.groupBy("core").agg((F.count("*") > 1).alias("mixed"), F.sum("n").alias("total")).where("total > 1")
     kinds = kinds.join(mixed, "core").select("core", "whole", "n", "mixed")
@@ -97,68 +97,70 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     one_each = shared.where("mixed").groupBy("core", "whole").agg(F.min(F.struct("text_key", "low", "high", "n")).alias("s"))
     to_read = stored(one_each.select("s.*", "whole").groupBy("text_key").agg(
         F.collect_list(F.struct("low", "high", "n", "whole")).alias("open")), "open")
-    strings = long_texts.join(small(to_read), "text_key").select("text_key", _single_starts(F.col("text"), F.col("open")).alias("s"))
-    strings = stored(strings.select("text_key", F.explode_outer("s").alias("s")).select("text_key", "s.*"), "starts")
+    strings = long_texts.join(small(to_read, 100_000), "text_key").select(
+        "text_key", _single_starts(F.col("text"), *[F.col(f"open.{c}") for c in ("low", "high", "n", "whole")]).alias("s"))
+    strings = stored(_unnested(strings), "starts")
     again = strings.groupBy("string").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("string")
     single = strings.where("lone").join(again, "string").select("text_key", F.col("start").alias("low"), F.col("start").alias("high"))
 
     ranges = shared.where("n > 1").select("text_key", "low", "high").union(single).distinct()
-    by_text = stored(ranges.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("ranges")).select(
-        "text_key", _merged(F.col("ranges")).alias("ranges")), "ranges")
+    by_text = stored(ranges.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("r")).select(
+        "text_key", _merged(F.col("r.low"), F.col("r.high")).alias("r")).select("text_key", "r.*"), "ranges")
     held = pages.withColumn("text_key", text_key).join(small(by_text), "text_key", "left")
-    return held.select(F.col("id").alias(id_col), _without(F.col("text"), F.col("ranges")).alias("r")).select(id_col, "r.*")
+    return held.select(F.col("id").alias(id_col), _without(F.col("text"), F.col("start"), F.col("end")).alias("r")).select(id_col, "r.*")
 
 
-def _single_starts(text: Column, open_: Column) -> Column:
+def _unnested(df: DataFrame) -> DataFrame:
+    """A row for each place of the arrays in the struct ``s``, beside ``text_key``."""
+    names = df.schema["s"].dataType.names
+    rows = df.select("text_key", F.explode_outer(F.arrays_zip(*[F.col(f"s.{c}").alias(c) for c in names])).alias("row"))
+    return rows.select("text_key", *[F.col("row")[c].alias(c) for c in names])
+
+
+def _single_starts(text: Column, low: Column, high: Column, n: Column, whole: Column) -> Column:
     """The strings from each start of the open stretches: start, hash, the stretch, and whether it occurs once."""
 
-    @F.pandas_udf("array<struct<start: int, string: long, whole: long, lone: boolean>>")
-    def read(texts: pd.Series, wanted: pd.Series) -> pd.Series:
-        result = []
-        for text, rows in zip(texts, wanted):
-            hashes = Hashes(_bytes(text))
-            parts = []
-            for r in rows:
-                start = np.arange(r["low"], r["high"] + 1)
-                codes = hashes.of(start, start + LENGTH).view(np.int64)
-                parts += [{"start": int(s), "string": int(c), "whole": r["whole"], "lone": r["n"] == 1} for s, c in zip(start, codes)]
-            result.append(parts)
-        return pd.Series(result, dtype=object)
+    @F.pandas_udf("start array<int>, string array<long>, whole array<long>, lone array<boolean>")
+    def read(texts: pd.Series, lows: pd.Series, highs: pd.Series, counts: pd.Series, wholes: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, low, high, n, whole in zip(texts, lows, highs, counts, wholes):
+            sizes = high - low + 1
+            start = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            codes = Hashes(_bytes(text)).of(start, start + LENGTH).view(np.int64)
+            rows.append((start, codes, np.repeat(whole, sizes), np.repeat(n == 1, sizes)))
+        return pd.DataFrame(rows, columns=["start", "string", "whole", "lone"])
 
-    return read(text, open_)
+    return read(text, low, high, n, whole)
 
 
-def _merged(ranges: Column) -> Column:
+def _merged(low: Column, high: Column) -> Column:
     """Ranges of starts as few sorted ranges of bytes to remove."""
 
-    @F.pandas_udf("array<struct<start: int, end: int>>")
-    def merge(lists: pd.Series) -> pd.Series:
-        result = []
-        for ranges in lists:
-            runs = []
-            for low, high in sorted((r["low"], r["high"] + LENGTH) for r in ranges):
-                if runs and low <= runs[-1]["end"]:
-                    runs[-1]["end"] = max(runs[-1]["end"], high)
-                else:
-                    runs.append({"start": low, "end": high})
-            result.append(runs)
-        return pd.Series(result, dtype=object)
+    @F.pandas_udf("start array<int>, end array<int>")
+    def merge(lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
+        rows = []
+        for low, high in zip(lows, highs):
+            order = np.argsort(low)
+            start, end = low[order], np.maximum.accumulate(high[order] + LENGTH)
+            opens = np.r_[True, start[1:] > end[:-1]]
+            rows.append((start[opens], end[np.r_[opens[1:], True]]))
+        return pd.DataFrame(rows, columns=["start", "end"])
 
-    return merge(ranges)
+    return merge(low, high)
 
 
-def _without(text: Column, ranges: Column) -> Column:
+def _without(text: Column, start: Column, end: Column) -> Column:
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
-    def take_out(texts: pd.Series, lists: pd.Series) -> pd.DataFrame:
+    def take_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, runs in zip(texts, lists):
+        for text, start, end in zip(texts, starts, ends):
             data, kept, at = _bytes(text), [], 0
-            runs = runs if runs is not None else []
-            for r in runs:
-                kept.append(data[at:r["start"]])
-                at = r["end"]
+            spans = [] if start is None else list(zip(start.tolist(), end.tolist()))
+            for a, b in spans:
+                kept.append(data[at:a])
+                at = b
             kept = b"".join([*kept, data[at:]])
-            rows.append((len(data), len(data) - len(kept), len(runs), kept))
+            rows.append((len(data), len(data) - len(kept), len(spans), kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return take_out(text, ranges)
+    return take_out(text, start, end)
