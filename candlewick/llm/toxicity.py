@@ -40,8 +40,8 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:k] for k in PREFIXES if len(word) >= k)]
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_toxic: int = 1500,
-        max_clean: int = 6000, seed: int = 5) -> ToxicityModel:
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_toxic: int = 1000,
+        max_clean: int = 4000, seed: int = 5) -> ToxicityModel:
     """Learn from labelled documents: about ``max_toxic`` of label 1 and ``max_clean`` of label 0 at most.
 
     Rows beyond the bounds are left out by a hash of the text.  Null texts, null labels
@@ -100,7 +100,8 @@ def _windows(docs, ids: dict[str, int], rng, length: int = 40, most: int = 6000)
     """Token windows for training: feature ids (padded) and tags; one random window a document and one at each toxic token."""
     found, tags = [], []
     for words in docs:
-        of = [[ids[f] for f in features(w) if f in ids] for w in words]
+        known = {w: found for w in set(words) if (found := [ids[f] for f in features(w) if f in ids])}
+        of = [known.get(w, []) for w in words]
         starts = [int(rng.integers(0, max(1, len(words) - length + 1)))] + [max(0, i - length // 2) for i, f in enumerate(of) if f][:5]
         for s in starts:
             row = np.full((length, 4), len(ids))
