@@ -100,7 +100,7 @@ def _windows(docs, ids: dict[str, int], rng, length: int = 40, most: int = 6000)
     """Token windows for training: feature ids (padded) and tags; one random window a document and one at each toxic token."""
     found, tags = [], []
     for words in docs:
-        known = {w: found for w in set(words) if (found := [ids[f] for f in features(w) if f in ids])}
+        known = {w: own for w in set(words) if (own := [ids[f] for f in features(w) if f in ids])}
         of = [known.get(w, []) for w in words]
         starts = [int(rng.integers(0, max(1, len(words) - length + 1)))] + [max(0, i - length // 2) for i, f in enumerate(of) if f][:5]
         for s in starts:
