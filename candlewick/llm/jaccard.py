@@ -135,8 +135,10 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _rare_tokens(sets: DataFrame) -> DataFrame:
-    """(token, set_id, n, matches): each set's rarest tokens that occur in other sets too, and the matches they must bring.
+    """(token, place, set_id, n, alone, matches): each set's rarest tokens that occur in other sets too.
 
+    ``place`` is the token's rank by rarity in its set, ``alone`` the number of tokens that no other
+    set has, and ``matches`` how many common tokens the prefix must bring.
     ``matches`` grows with the frequency of the last token of the plain prefix, an estimate of its candidates.
     """
     tokens = sets.select("set_id", F.explode("tokens").alias("token"))
@@ -144,29 +146,42 @@ def _rare_tokens(sets: DataFrame) -> DataFrame:
     shared = tokens.join(counts, "token").groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("shared"))
     shared = shared.join(sets.select("set_id", "n"), "set_id")
     # Tokens of no other set come first in the order of rarity and bring no candidates.
-    plain = (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1 - (F.col("n") - F.size("shared"))).cast("int")
+    alone = (F.col("n") - F.size("shared")).cast("int")
+    plain = (F.col("n") - F.ceil(F.col("n") * 4 / 5) + 1 - alone).cast("int")
     cost = F.get("shared", F.col("plain") - 1).df
     matches = F.when(cost > 256, 4).when(cost > 16, 2).otherwise(1)
-    ranked = shared.withColumn("plain", plain).where("plain > 0").withColumn("matches", F.least(matches, F.ceil(F.col("n") * 4 / 5).cast("int")))
+    ranked = shared.withColumn("plain", plain).withColumn("alone", alone).where("plain > 0").withColumn(
+        "matches", F.least(matches, F.ceil(F.col("n") * 4 / 5).cast("int")))
     kept = F.slice("shared", F.lit(1), F.col("plain") + F.col("matches") - 1)
-    return stored(ranked.select("set_id", "n", "matches", F.explode_outer(kept).alias("t")).select("t.token", "set_id", "n", "matches"), "rare")
+    rows = ranked.select("set_id", "n", "alone", "matches", F.posexplode_outer(kept).alias("at", "t"))
+    return stored(rows.select("t.token", (F.col("alone") + F.col("at") + 1).alias("place"), "set_id", "n", "alone", "matches"), "rare")
 
 
 def _connect(sets: DataFrame) -> DataFrame:
-    """Components (node, component) of the sets under the similarity."""
-    rare = _rare_tokens(sets)
+    """Components (node, component) of the sets under the similarity.
+
+    The first steps compare the sets of a token and size with one of them only: first the one
+    with the fewest tokens of its own, which is nearest to the common original of edited copies, then one
+    by chance.  The last step compares all sets that share a token but not yet a group.
+    """
+    rare = _rare_tokens(sets).withColumn("size_class", F.floor(F.log(1.25, "n")))
+    # Similar sets have ``common`` tokens at least, so their matches lie this far up in both orders of rarity.
+    common, least = "(4 * (n + other.n) + 8) div 9", "least(matches, other.matches)"
+    close = (f"group != other.group and 5 * least(n, other.n) >= 4 * greatest(n, other.n) and "
+             f"place <= n - {common} + {least} and other.place <= other.n - {common} + {least}")
     edges, groups = None, None
     for step in range(STAR_ROUNDS + 1):
         placed = rare.withColumn("group", F.col("set_id")) if groups is None else rare.join(
             groups, F.col("set_id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_id")).drop("node", "component")
-        member = F.struct("set_id", "n", "matches", "group")
+        member = F.struct("set_id", "n", "place", "matches", "group")
         if step < STAR_ROUNDS:
-            chosen = placed.groupBy("token").agg(F.min_by(member, F.xxhash64(F.lit(step), "group", "set_id")).alias("other"))
+            order = F.struct(F.lit(0) if step else F.col("alone"), F.xxhash64(F.lit(step), "set_id"))
+            chosen = placed.groupBy("token", "size_class").agg(F.min_by(member, order).alias("other"))
         else:
             split = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token")
             placed = stored(placed.join(split, "token"), "open")
             chosen = placed.select("token", member.alias("other"))
-        pairs = placed.join(chosen, "token").where("group != other.group and 5 * least(n, other.n) >= 4 * greatest(n, other.n)")
+        pairs = placed.join(chosen, ["token", "size_class"] if step < STAR_ROUNDS else "token").where(close)
         if step == STAR_ROUNDS:
             pairs = pairs.where("set_id < other.set_id")
             # Every common token of these pairs is listed, so the required matches can be counted.
