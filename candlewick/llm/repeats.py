@@ -89,21 +89,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.DataFrame([stretches(_bytes(t)) for t in texts], columns=["low", "high", "core", "whole"])
 
     found = stored(_unnested(long_texts.select("text_key", cut("text").alias("s"))), "stretches")
+    # Most stretches occur once: they go first, by their core alone, and take no part in the wider exchanges.
+    recurring = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    found = stored(found.join(recurring, "core", "left_semi"), "recurring")
     kinds = found.groupBy("core", "whole").agg(F.count("*").alias("n"))
-    mixed = kinds.groupBy("core").agg((F.count("*") > 1).alias("mixed"), F.sum("n").alias("total")).where("total > 1")
+    mixed = kinds.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
     kinds = kinds.join(mixed, "core").select("core", "whole", "n", "mixed")
     shared = stored(found.join(kinds, ["core", "whole"]), "shared")
 
     one_each = shared.where("mixed").groupBy("core", "whole").agg(F.min(F.struct("text_key", "low", "high", "n")).alias("s"))
-    to_read = stored(one_each.select("s.*", "whole").groupBy("text_key").agg(
-        F.collect_list(F.struct("low", "high", "n", "whole")).alias("open")), "open")
+    to_read = stored(one_each.select("s.*").groupBy("text_key").agg(
+        F.collect_list(F.struct("low", "high", "n")).alias("open")), "open")
     strings = long_texts.join(small(to_read, 100_000), "text_key").select(
-        "text_key", _single_starts(F.col("text"), *[F.col(f"open.{c}") for c in ("low", "high", "n", "whole")]).alias("s"))
+        "text_key", _single_starts(F.col("text"), *[F.col(f"open.{c}") for c in ("low", "high", "n")]).alias("s"))
     strings = stored(_unnested(strings), "starts")
-    again = strings.groupBy("string").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a < b").select("string")
+    # A stretch never holds a string twice, as equal strings have equal distances from their anchors.
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     single = strings.where("lone").join(again, "string").select("text_key", F.col("start").alias("low"), F.col("start").alias("high"))
 
-    ranges = shared.where("n > 1").select("text_key", "low", "high").union(single).distinct()
+    ranges = shared.where("n > 1").select("text_key", "low", "high").distinct().union(single)
     by_text = stored(ranges.groupBy("text_key").agg(F.collect_list(F.struct("low", "high")).alias("r")).select(
         "text_key", _merged(F.col("r.low"), F.col("r.high")).alias("r")).select("text_key", "r.*"), "ranges")
     held = pages.withColumn("text_key", text_key).join(small(by_text), "text_key", "left")
@@ -117,20 +121,20 @@ def _unnested(df: DataFrame) -> DataFrame:
     return rows.select("text_key", *[F.col("row")[c].alias(c) for c in names])
 
 
-def _single_starts(text: Column, low: Column, high: Column, n: Column, whole: Column) -> Column:
-    """The strings from each start of the open stretches: start, hash, the stretch, and whether it occurs once."""
+def _single_starts(text: Column, low: Column, high: Column, n: Column) -> Column:
+    """The strings from each start of the open stretches: start, hash, and whether the stretch occurs once."""
 
-    @F.pandas_udf("start array<int>, string array<long>, whole array<long>, lone array<boolean>")
-    def read(texts: pd.Series, lows: pd.Series, highs: pd.Series, counts: pd.Series, wholes: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("start array<int>, string array<long>, lone array<boolean>")
+    def read(texts: pd.Series, lows: pd.Series, highs: pd.Series, counts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, low, high, n, whole in zip(texts, lows, highs, counts, wholes):
+        for text, low, high, n in zip(texts, lows, highs, counts):
             sizes = high - low + 1
             start = np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             codes = Hashes(_bytes(text)).of(start, start + LENGTH).view(np.int64)
-            rows.append((start, codes, np.repeat(whole, sizes), np.repeat(n == 1, sizes)))
-        return pd.DataFrame(rows, columns=["start", "string", "whole", "lone"])
+            rows.append((start, codes, np.repeat(n == 1, sizes)))
+        return pd.DataFrame(rows, columns=["start", "string", "lone"])
 
-    return read(text, low, high, n, whole)
+    return read(text, low, high, n)
 
 
 def _merged(low: Column, high: Column) -> Column:
