@@ -90,7 +90,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = stored(_unnested(long_texts.select("text_key", cut("text").alias("s"))), "stretches")
     # Most stretches occur once: they go first, by their core alone, and take no part in the wider exchanges.
-    recurring = found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    # They are stored, so that Spark can split a core that holds many of the rows when it joins them.
+    recurring = stored(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
     found = stored(found.join(recurring, "core", "left_semi"), "recurring")
     kinds = found.groupBy("core", "whole").agg(F.count("*").alias("n"))
     mixed = kinds.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
