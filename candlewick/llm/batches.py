@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import scratch
@@ -50,6 +50,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
+    """A few rows made in the driver as a table that needs no Python in the executors."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def small(side: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Broadcast a side of at most ``most`` short rows; leave a larger one to Spark's choice of join."""
     return F.broadcast(side) if side.limit(most + 1).count() <= most else side

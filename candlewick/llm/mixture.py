@@ -12,12 +12,16 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.llm.batches import local_table, stored
+
 WORD = r"[^\x20\x09-\x0D]+"
-PLAN = ("mix_source string, mix_block int, mix_source_words long, mix_target double, mix_passes int, "
-        "mix_cut_hash long, mix_cut_words long, mix_shards array<int>")
+PLAN = pa.schema({
+    "mix_source": pa.string(), "mix_block": pa.int32(), "mix_source_words": pa.int64(), "mix_target": pa.float64(), "mix_passes": pa.int32(),
+    "mix_cut_hash": pa.int64(), "mix_cut_words": pa.int64(), "mix_shards": pa.list_(pa.int32())})
 
 
 def word_count(text: Column) -> Column:
@@ -66,15 +70,16 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     docs = docs.drop(*[c for c in docs.columns if c.startswith("mix_")])
     sized = docs.withColumn("mix_size", word_count(F.col(text_col)))
     sized = sized.withColumn("mix_hash", F.xxhash64(F.lit(seed), F.col(id_col), F.col("mix_size")))
-    keys = sized.select(F.col(source_col).alias("source"), "mix_size", "mix_hash")
+    # Texts are read once for the plan: its steps share this narrow table.
+    keys = stored(sized.select(F.col(source_col).alias("source"), "mix_size", "mix_hash"), "sizes")
     sources = keys.groupBy("source").agg(F.sum("mix_size").alias("words"), F.count("*").alias("docs")).toPandas()
     sources = sources.sort_values("source", na_position="last", kind="stable").reset_index(drop=True)
     n = len(sources)
     sources["blocks"] = np.clip(-(-sources.docs // docs_per_block), 1, max_blocks)
     sources["target"] = targets(sources.words.to_numpy(float), np.resize(weights, n).astype(float), limit)
-    lookup = spark.createDataFrame(
-        [(None if pd.isna(s) else s, int(b)) for s, b in zip(sources.source, sources.blocks)],
-        "mix_source string, mix_blocks int")
+    lookup = local_table(
+        spark, [(None if pd.isna(s) else s, int(b)) for s, b in zip(sources.source, sources.blocks)],
+        pa.schema({"mix_source": pa.string(), "mix_blocks": pa.int32()}))
     block = F.pmod(F.shiftright("mix_hash", 20), F.col("mix_blocks")).cast("int")
     in_blocks = keys.join(F.broadcast(lookup), keys.source.eqNullSafe(lookup.mix_source)).withColumn("block", block)
     blocks = in_blocks.groupBy("mix_source", "block").agg(F.sum("mix_size").alias("words")).toPandas()
@@ -87,7 +92,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
             cut_hash, cut_words = cuts.get((k, b), (None, None))
             rows.append((None if pd.isna(s.source) else s.source, b, int(s.words), float(s.target),
                          len(draws[k][b]) - (cut_hash is not None), cut_hash, cut_words, draws[k][b]))
-    plan = spark.createDataFrame(rows, PLAN)
+    plan = local_table(spark, rows, PLAN)
     small = F.broadcast(plan) if len(rows) <= 100_000 else plan
 
     placed = sized.join(F.broadcast(lookup), F.col(source_col).eqNullSafe(lookup.mix_source)).withColumn(
@@ -134,8 +139,9 @@ def _cut_points(in_blocks: DataFrame, last: dict) -> dict:
     if not last:
         return {}
     spark = in_blocks.sparkSession
-    wanted = spark.createDataFrame([(k, None if pd.isna(s) else s, b, w) for k, (s, b, w) in last.items()],
-                                   "k int, cut_source string, cut_block int, wanted long")
+    wanted = local_table(
+        spark, [(k, None if pd.isna(s) else s, b, w) for k, (s, b, w) in last.items()],
+        pa.schema({"k": pa.int32(), "cut_source": pa.string(), "cut_block": pa.int32(), "wanted": pa.int64()}))
     rows = in_blocks.join(F.broadcast(wanted), F.col("mix_source").eqNullSafe(F.col("cut_source")) & (
         F.col("block") == F.col("cut_block"))).where("mix_size > 0")
     alike = rows.groupBy("k", "block", "wanted", "mix_hash").agg(F.sum("mix_size").alias("words"), F.count("*").alias("n"))
