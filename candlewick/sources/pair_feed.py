@@ -56,7 +56,16 @@ def fetch_payloads(
     return spread.mapInPandas(run, FETCH_SCHEMA)
 
 
-def store_responses(responses: DataFrame, path: str) -> DataFrame:
-    """Write the fetched responses once and return them read back from storage."""
+def store_responses(responses: DataFrame, path: str, most_failed: float = 0.0) -> DataFrame:
+    """Write the fetched responses once and return them read back from storage.
+
+    Raises when more than the share ``most_failed`` of the fetches failed, that is,
+    raised an error or got an HTTP status of 400 or more.  All responses stay stored.
+    """
     responses.write.mode("overwrite").parquet(path)
-    return responses.sparkSession.read.parquet(path)
+    saved = responses.sparkSession.read.parquet(path)
+    failed = F.col("error").isNotNull() | (F.col("http_status") >= 400)
+    total, bad = saved.agg(F.count(F.lit(1)), F.count_if(failed)).first()
+    if bad > most_failed * total:
+        raise RuntimeError(f"{bad} of {total} fetches failed; their responses are in {path}")
+    return saved
