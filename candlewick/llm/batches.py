@@ -58,3 +58,36 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -
 def small(side: DataFrame, most: int = 1_000_000) -> DataFrame:
     """Broadcast a side of at most ``most`` short rows; leave a larger one to Spark's choice of join."""
     return F.broadcast(side) if side.limit(most + 1).count() <= most else side
+
+
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in one array, and where each text begins, with the end of the last; null is empty."""
+    column = pc.fill_null(column, "")
+    long = pa.types.is_large_string(column.type)
+    bounds = np.frombuffer(column.buffers()[1], np.int64 if long else np.int32) if len(column) else np.zeros(1, np.int64)
+    bounds = bounds[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    data = column.buffers()[2] if len(column) else None
+    data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data is not None and bounds[-1] > bounds[0] else np.zeros(0, np.uint8)
+    return data, bounds - bounds[0]
+
+
+def runs(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """``data`` cut before each of ``starts`` (the first is 0) into an array of byte strings."""
+    ends = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def numbered(df: DataFrame, name: str, *order) -> DataFrame:
+    """Add ``at``, each row's place from 0 in the order given; rows are sorted in ranges, never in one task.
+
+    Stored in between, since a range sort reads its input twice and may cut it differently when repeated.
+    """
+    ordered = stored(df, name).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = stored(ordered.withColumn("at", F.monotonically_increasing_id()), name)
+    part = F.shiftright("at", 33)
+    sizes = sorted(ordered.groupBy(part.alias("part")).count().collect())
+    before = np.cumsum([0] + [r["count"] for r in sizes]).tolist()
+    schema = pa.schema([("part", pa.int64()), ("before", pa.int64())])
+    shifts = local_table(df.sparkSession, [(r["part"], n) for r, n in zip(sizes, before)], schema)
+    placed = ordered.withColumn("part", part).join(F.broadcast(shifts), "part")
+    return placed.withColumn("at", F.col("at").bitwiseAND((1 << 33) - 1) + F.col("before")).drop("part", "before")

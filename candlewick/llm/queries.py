@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import contamination, jaccard, language, mixture, repeats, secrets, toxicity, urls, vectors
+from candlewick.llm import contamination, importance, jaccard, language, mixture, negatives, packing, repeats, secrets, toxicity, urls, vectors
 from candlewick.llm.batches import small
 from candlewick.sources.tables import read_table
 
@@ -20,6 +20,7 @@ URL_RULES = (
 )
 BASE_SECRETS = ("assign", "access", "hex")
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _held_out():
@@ -103,3 +104,21 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is inside repeated 400-byte strings, and a digest of the rest."""
     found = repeats.remove_repeats(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def importance_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of the quarter drawn by it."""
+    return importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; a seventh of the labels are shifted, to stand for label noise."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in pieces of at most 4096, and each piece's place in a training sequence."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack(packing.token_pieces(read_table(spark, base_dir, "documents"), path))
