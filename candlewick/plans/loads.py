@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators.incremental import append, delete_insert, replace_where
+from candlewick.plans.payloads import load_contracted_bars
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
 from candlewick.session import scratch
 from candlewick.sinks import bronze as B
@@ -81,13 +82,14 @@ def daily_load(
     landing_table: str,
     payloads: DataFrame,
     run_date: dt.date,
-    days: int = 30,
+    days: int | None = 30,
 ) -> dict:
     """One daily ingestion run over payloads received on ``run_date``.
 
     Land new bars first-row-wins; if landing is then empty stop (no
     retention either).  Otherwise replace every landing date whole in
-    bronze, empty landing, and drop dates before ``run_date − days``.
+    bronze, empty landing, and drop dates before ``run_date − days`` (none without ``days``).
+    A landing table that breaks the bronze write contract stops the run with both tables as they are.
     Landing is cleared only after bronze holds its rows, so a rerun after a
     failure repeats the same load.
     """
@@ -100,9 +102,9 @@ def daily_load(
     counts = landing.groupBy("date").count().orderBy("date").collect()
     for row in counts:
         log.info("daily load %s: %d rows for %s", run_date, row["count"], row["date"])
-    replaced = B.replace_partitions(spark, bronze_table, landing)
+    replaced = load_contracted_bars(spark, bronze_table, landing)
     B.clear(spark, landing_table)
-    expired = B.expire(spark, bronze_table, run_date, days)
+    expired = [] if days is None else B.expire(spark, bronze_table, run_date, days)
     return {"inserted": inserted, "replaced": replaced, "expired": expired}
 
 

@@ -146,9 +146,9 @@ def enforce_contract(batch: DataFrame) -> DataFrame:
     return Q.enforce(batch, BAR_SCHEMA, BAR_KEY, PAIR, MAX_CODE_LENGTH)
 
 
-def load_contracted_bars(spark: SparkSession, table: str, batch: DataFrame) -> None:
+def load_contracted_bars(spark: SparkSession, table: str, batch: DataFrame) -> list[dt.date]:
     """Replace the batch's dates in bronze, or refuse the batch and leave the table as it is when it breaks the contract."""
-    replace_partitions(spark, table, enforce_contract(batch))
+    return replace_partitions(spark, table, enforce_contract(batch))
 
 
 def bronze_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,3 +69,10 @@ def work_dir(spark: SparkSession) -> str:
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the working folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` (or to any path that fits a pattern) ran to its end."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    found = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(mark)
+    return found is not None and len(found) > 0

@@ -15,8 +15,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import BAR_COLUMNS, BAR_SCHEMA
-from candlewick.session import scratch
+from candlewick.operators.incremental import merge
+from candlewick.schemas import BAR_COLUMNS, BAR_SCHEMA, PAIR
+from candlewick.session import scratch, written
+from candlewick.sinks import changes
 
 log = logging.getLogger(__name__)
 
@@ -24,17 +26,21 @@ TABLE_COLUMNS = [c for c in BAR_COLUMNS if c != "date"] + ["date"]
 
 
 @contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    """Partition overwrite limited to the partitions being written, for this block only."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
+def setting(spark: SparkSession, key: str, value: str):
+    """A session setting for this block only."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def dynamic_overwrite(spark: SparkSession):
+    """Partition overwrite limited to the partitions being written, for this block only."""
+    return setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
 def by_date(rows: DataFrame) -> DataFrame:
     """Group rows by date for a partitioned write, splitting any oversized date.
 
@@ -45,49 +51,69 @@ def by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "date")
 
 
-def create_bars_table(spark: SparkSession, table: str, rows: DataFrame | None = None) -> None:
-    """Create (or replace) a date-partitioned bar table, optionally filled with ``rows``."""
-    rows = rows if rows is not None else spark.createDataFrame([], BAR_SCHEMA)
-    by_date(rows.select(*TABLE_COLUMNS)).write.mode("overwrite").partitionBy("date").format("parquet").saveAsTable(table)
+def create_bars_table(spark: SparkSession, table: str, rows: DataFrame | None = None, buckets: int | None = None) -> None:
+    """Create (or replace) a date-partitioned bar table, optionally filled with ``rows``.
+
+    With ``buckets`` each date's files are also dealt by pair, so that keyed loads join stored rows where they lie.
+    """
+    rows = (rows if rows is not None else spark.createDataFrame([], BAR_SCHEMA)).select(*TABLE_COLUMNS)
+    writer = (rows.repartition(buckets, *PAIR) if buckets else by_date(rows)).write.mode("overwrite").partitionBy("date").format("parquet")
+    (writer.bucketBy(buckets, *PAIR) if buckets else writer).saveAsTable(table)
 
 
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*BAR_COLUMNS)
 
 
-def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    """Write rows aside and read them back, so a table can be rebuilt from itself."""
-    path = scratch(spark, name)
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _is_bucketed(spark: SparkSession, table: str) -> bool:
+    return any(c.isBucket for c in spark.catalog.listColumns(table))
+
+
+def _swap_in(spark: SparkSession, table: str, rows: DataFrame, dates: list[dt.date]) -> None:
+    """Replace the partitions of ``dates`` by ``rows``; the change is recorded first, so that none goes unnoticed."""
+    changes.record(spark, table, dates)
+    with dynamic_overwrite(spark):
+        (rows if _is_bucketed(spark, table) else by_date(rows)).write.insertInto(table, overwrite=True)
 
 
-def replace_partitions(spark: SparkSession, table: str, batch: DataFrame, stage: bool = True) -> list:
+def replace_partitions(spark: SparkSession, table: str, batch: DataFrame) -> list[dt.date]:
     """Replace every date in the batch whole (all pairs of that date); other dates stay.
 
     An empty batch changes nothing.  Returns the replaced dates.
     """
-    rows = batch.select(*TABLE_COLUMNS)
-    if stage:
-        rows = _staged(spark, rows, "bronze-stage")
-    if rows.isEmpty():
-        return []
-    with dynamic_overwrite(spark):
-        by_date(rows).write.insertInto(table, overwrite=True)
-    return [r["date"] for r in rows.select("date").distinct().collect()]
+    path = scratch(spark, "bronze-stage")
+    batch.select(*TABLE_COLUMNS).write.parquet(path)
+    rows = spark.read.schema(batch.select(*TABLE_COLUMNS).schema).parquet(path)
+    dates = [r["date"] for r in rows.select("date").distinct().collect()]
+    if dates:
+        _swap_in(spark, table, rows, dates)
+    return dates
+
+
+def merged_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], dates: list[dt.date]) -> DataFrame:
+    """The table's rows of ``dates`` with the batch merged in by key; no other partition is read."""
+    touched = spark.table(table).select(*TABLE_COLUMNS).filter(F.col("date").isin(dates))
+    return merge(touched, batch.select(*TABLE_COLUMNS), keys, check_single_match=False)
 
 
-def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str]) -> None:
-    """Keyed load: within the batch's dates, batch rows replace stored rows of the same key.
+def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: list[str], stage: str | None = None) -> list[dt.date]:
+    """Keyed load: batch rows replace stored rows of the same key or are added; one batch row a key.
 
-    Rows of other pairs on those dates are kept, unlike ``replace_partitions``.
-    The touched partitions are rebuilt aside, then swapped in.
+    Rows of other pairs on those dates are kept, unlike ``replace_partitions``.  The touched partitions are
+    built aside in ``stage`` and then swapped in.  After a failure, call it again with the same
+    ``stage``: partitions built before are loaded as they are.  Returns the touched dates.
     """
-    dates = [r["date"] for r in batch.select("date").distinct().collect()]
-    touched = spark.table(table).select(*TABLE_COLUMNS).filter(F.col("date").isin(dates))
-    kept = touched.join(batch.select(*keys), keys, "left_anti")
-    merged = kept.select(*TABLE_COLUMNS).unionByName(batch.select(*TABLE_COLUMNS))
-    replace_partitions(spark, table, merged, stage=True)
+    stage = stage or scratch(spark, "bronze-merge")
+    if not written(spark, stage):
+        dates = [r["date"] for r in batch.select("date").distinct().collect()]
+        # Stored rows are dealt by pair, which is part of the key: that suffices to join them in place.
+        with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+            merged_partitions(spark, table, batch, keys, dates).write.mode("overwrite").parquet(stage)
+    rows = spark.read.schema(spark.table(table).schema).parquet(stage)
+    dates = [r["date"] for r in rows.select("date").distinct().collect()]
+    if dates:
+        _swap_in(spark, table, rows, dates)
+    return dates
 
 
 def partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
@@ -99,6 +125,13 @@ def partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
     return out
 
 
+def drop_dates(spark: SparkSession, table: str, dates: list[dt.date]) -> None:
+    """Drop the partitions of ``dates``; those that don't exist are passed over."""
+    if dates:
+        specs = ", ".join(f"PARTITION (date = DATE'{d.isoformat()}')" for d in dates)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
 def expire(spark: SparkSession, table: str, as_of: dt.date, days: int = 30) -> list[dt.date]:
     """Drop partitions dated before ``as_of − days``; the cutoff day and later dates stay.
 
@@ -109,9 +142,9 @@ def expire(spark: SparkSession, table: str, as_of: dt.date, days: int = 30) -> l
     expired = [d for d in partition_dates(spark, table) if d < cutoff]
     if not expired:
         return []
-    specs = ", ".join(f"PARTITION (date = DATE'{d.isoformat()}')" for d in expired)
     try:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        changes.record(spark, table, expired)
+        drop_dates(spark, table, expired)
     except Exception as exc:
         log.warning("retention: dropping %d partitions of %s failed: %s", len(expired), table, exc)
         return []

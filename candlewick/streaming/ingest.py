@@ -4,13 +4,16 @@ Each micro-batch (in arrival order, one payload_id range after another):
 
 1. parses and validates the payloads; invalid ones go to a quarantine
    table with their payload_id and reason and add nothing;
-2. on the first batch holding a valid payload, adds the rows left in the
-   landing table (they beat that first payload, and lose to later ones);
+2. on the first batch holding a valid payload with a bar, adds the rows left in
+   the landing table (they beat that first payload, and lose to later ones);
 3. keeps the newest bar per (date, asset, market) and upserts it into the
    date-partitioned bronze table, rewriting only the touched dates;
 4. empties landing once its rows are in bronze, drops expired dates when the
    batch carried bars, and records the rows loaded per date.
 
+A feed that ends without any bar leaves its landing rows in bronze too.  Should bars
+come later, those rows still beat the first payload that has one.
+
 Progress lives in the stream checkpoint; every step is keyed and
 overwrite-based, so replaying a batch after a failure gives the same table.
 """
@@ -24,7 +27,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import BAR_COLUMNS, BAR_KEY
+from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA
+from candlewick.session import written
 from candlewick.sinks import bronze as B
 from candlewick.sources.payloads import parse_payloads, parsed_bars
 from candlewick.streaming.changelog import run_to_completion
@@ -33,24 +37,16 @@ from candlewick.streaming.source import payload_stream
 log = logging.getLogger(__name__)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path, or any path that fits a pattern, exists."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
-    return found is not None and len(found) > 0
-
+def ranked_updates(bars: DataFrame, landing: DataFrame | None, first_id: int) -> DataFrame:
+    """Newest bar per key from payload bars and landing rows, by (payload_id, source).
 
-def ranked_updates(bars: DataFrame, landing: DataFrame | None, first_valid_id: int | None) -> DataFrame:
-    """Newest bar per key from payload bars (and landing rows), by (payload_id, tier).
-
-    Landing rows take the tier just above the first valid payload, so they
-    win over it and lose to every later payload.
+    Landing rows rank just above ``first_id``, the first valid payload that has
+    a bar, so they win over it and lose to every later payload.
     """
-    ranked = bars.select(*BAR_COLUMNS, F.struct(F.col("payload_id").alias("id"), F.lit(0).alias("tier")).alias("_rank"))
-    if landing is not None and first_valid_id is not None:
-        lrank = F.struct(F.lit(first_valid_id).cast("bigint").alias("id"), F.lit(1).alias("tier"))
-        ranked = ranked.unionByName(landing.select(*BAR_COLUMNS, lrank.alias("_rank")))
+    ranked = bars.select(*BAR_COLUMNS, F.struct(F.col("payload_id").alias("id"), F.lit(0).alias("source")).alias("_rank"))
+    if landing is not None:
+        rank = F.struct(F.lit(first_id).cast("bigint").alias("id"), F.lit(1).alias("source"))
+        ranked = ranked.unionByName(landing.select(*BAR_COLUMNS, rank.alias("_rank")))
     best = F.max(F.struct(F.col("_rank"), *[F.col(c) for c in BAR_COLUMNS if c not in BAR_KEY]))
     agg = ranked.groupBy(*BAR_KEY).agg(best.alias("_b"))
     return agg.select(*[F.col(c) if c in BAR_KEY else F.col(f"_b.{c}").alias(c) for c in BAR_COLUMNS])
@@ -67,57 +63,72 @@ class BronzeIngest:
         self.as_of = as_of
         self.days = days
 
+    def _landing_rows(self) -> DataFrame:
+        """Rows in landing, and those that earlier runs without any bar moved to bronze."""
+        rows = self.spark.table(self.landing_table).select(*BAR_COLUMNS)
+        moved = self._moved_before()
+        if moved:
+            before = self.spark.read.schema(rows.schema).parquet(f"{self.state_dir}/landing_moved/run={moved - 1}")
+            rows = rows.unionByName(before.join(rows, BAR_KEY, "left_anti").select(*BAR_COLUMNS))
+        return rows
+
+    def _moved_before(self) -> int:
+        run = 0
+        while written(self.spark, f"{self.state_dir}/landing_moved/run={run}"):
+            run += 1
+        return run
+
     def _landing_for(self, batch_id: int) -> DataFrame | None:
         """Landing rows to merge in this batch, saved aside first so a replay sees the same rows."""
         saved = f"{self.state_dir}/landing_flush/batch_id={batch_id}"
-        if _exists(self.spark, saved + "/_SUCCESS"):
-            return self.spark.read.parquet(saved)
-        # A folder without its success mark is half-written: landing still holds those rows.
-        if _exists(self.spark, f"{self.state_dir}/landing_flush/*/_SUCCESS"):
-            return None
-        rows = self.spark.table(self.landing_table).select(*BAR_COLUMNS)
-        rows.write.mode("overwrite").parquet(saved)
-        return self.spark.read.parquet(saved)
+        if not written(self.spark, saved):
+            # A folder without its success mark is half-written: landing still holds those rows.
+            if written(self.spark, f"{self.state_dir}/landing_flush/*"):
+                return None
+            self._landing_rows().write.mode("overwrite").parquet(saved)
+        return self.spark.read.schema(BAR_SCHEMA).parquet(saved)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         parsed = parse_payloads(batch).persist()
+        updates = None
         try:
             parsed.filter(~F.col("valid")).select("payload_id", F.col("outcome").alias("reason")).write.mode("overwrite").parquet(
                 f"{self.state_dir}/quarantine/batch_id={batch_id}"
             )
-            summary = parsed.agg(
-                F.min(F.when(F.col("valid"), F.col("payload_id"))).alias("first_valid"),
-                F.max(F.when(F.col("valid"), F.size("days"))).alias("most_days"),
-            ).first()
-            if summary["first_valid"] is None:
+            first_id = parsed.filter(F.col("valid") & (F.size("days") > 0)).agg(F.min("payload_id")).first()[0]
+            if first_id is None:
                 return
-            has_bars = (summary["most_days"] or 0) > 0
             landing = self._landing_for(batch_id)
-            updates = ranked_updates(parsed_bars(parsed, "valid"), landing, summary["first_valid"])
-            staged = f"{self.state_dir}/updates/batch_id={batch_id}"
-            updates.write.mode("overwrite").parquet(staged)
-            updates = spark.read.parquet(staged)
+            updates = ranked_updates(parsed_bars(parsed, "valid"), landing, first_id).persist()
             counts = updates.groupBy("date").count().collect()
             spark.createDataFrame(counts, "date date, count long").write.mode("overwrite").parquet(
                 f"{self.state_dir}/loaded_per_date/batch_id={batch_id}"
             )
             for row in sorted(counts):
                 log.info("batch %d: %d rows for %s", batch_id, row["count"], row["date"])
-            if has_bars:
-                # Retention runs after this load anyway; older rows would be written and dropped.
-                cutoff = self.as_of - dt.timedelta(days=self.days)
-                updates = updates.filter(F.col("date") >= F.lit(cutoff))
-            if counts:
-                B.upsert_partitions(spark, self.bronze_table, updates, BAR_KEY)
+            # Retention runs after this load anyway; older rows would be written and dropped.
+            cutoff = self.as_of - dt.timedelta(days=self.days)
+            recent = updates.filter(F.col("date") >= F.lit(cutoff))
+            B.upsert_partitions(spark, self.bronze_table, recent, BAR_KEY, stage=f"{self.state_dir}/merged/batch_id={batch_id}")
             if landing is not None:
                 B.clear(spark, self.landing_table)
-            if has_bars:
-                expired = B.expire(spark, self.bronze_table, self.as_of, self.days)
-                if expired:
-                    log.info("batch %d: dropped %d expired dates", batch_id, len(expired))
+            expired = B.expire(spark, self.bronze_table, self.as_of, self.days)
+            if expired:
+                log.info("batch %d: dropped %d expired dates", batch_id, len(expired))
         finally:
-            parsed.unpersist()
+            for used in (parsed, updates):
+                if used is not None:
+                    used.unpersist()
+
+    def flush_landing(self) -> None:
+        """Move landing rows to bronze that no batch has taken, for want of a bar in the feed so far."""
+        landing = self.spark.table(self.landing_table).select(*BAR_COLUMNS)
+        if written(self.spark, f"{self.state_dir}/landing_flush/*") or landing.isEmpty():
+            return
+        self._landing_rows().write.mode("overwrite").parquet(f"{self.state_dir}/landing_moved/run={self._moved_before()}")
+        B.upsert_partitions(self.spark, self.bronze_table, landing, BAR_KEY)
+        B.clear(self.spark, self.landing_table)
 
 
 def ingest(
@@ -138,6 +149,7 @@ def ingest(
     stream = payload_stream(spark, landing_dir, max_files_per_trigger)
     body = BronzeIngest(spark, bronze_table, landing_table, state_dir, as_of, days)
     run_to_completion(stream, body, os.path.join(state_dir, "checkpoint"), mode="append")
+    body.flush_landing()
 
 
 def loaded_per_date(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from candlewick.plans.loads import create_landing_table, layer_database
 from candlewick.schemas import PAYLOAD_SCHEMA
 from candlewick.sinks import bronze as B
@@ -58,10 +60,9 @@ def write_file(spark, folder, rows, index):
 def expected_bronze(bronze_rows, landing_rows, payload_rows, as_of, days):
     state = {(r[0], r[6], r[7]): ((-1, 0), r) for r in bronze_rows}
     bars = rule_bars([(p[0], p[2], p[6]) for p in payload_rows])
-    valid_ids = sorted({p[0] for p in payload_rows if _valid(p[6])})
+    first_id = min((b[0] for b in bars), default=0)
     ranked = [((b[0], 0), (b[2], *b[3:8], b[8], b[9])) for b in bars]
-    if valid_ids:
-        ranked += [((valid_ids[0], 1), r) for r in landing_rows]
+    ranked += [((first_id, 1), r) for r in landing_rows]
     for rank, row in ranked:
         key = (row[0], row[6], row[7])
         if key not in state or rank > state[key][0]:
@@ -113,6 +114,25 @@ def test_ingest_matches_the_rules_and_survives_a_restart(spark):
     assert loaded[d("2026-12-02")] == 3
 
 
+@pytest.mark.parametrize("batches", [
+    [[payload(1, body("AAA", "USD", {}), 0), payload(2, body("AAA", "USD", {"2026-12-02": 10.0}), 1)], [payload(3, body("AAA", "USD", {"2026-12-01": 3.0}), 2)]],
+    [[payload(1, body("AAA", "USD", {}), 0)], [payload(2, '{"Note": "limit reached"}', 1)]],
+    [[payload(1, '{"Note": "limit reached"}', 0)], [payload(2, body("AAA", "USD", {"2026-11-30": 10.0, "2026-12-02": 10.0}), 1)], [payload(3, body("AAA", "USD", {"2026-12-02": 11.0}), 2)]],
+])
+@pytest.mark.parametrize("stops", [False, True])
+def test_landing_rows_reach_bronze_whatever_the_feed_holds(spark, batches, stops):
+    as_of, days = d("2026-12-15"), 30
+    folder, state = tempfile.mkdtemp(prefix="landing-area-"), tempfile.mkdtemp(prefix="ingest-state-")
+    bronze, landing = _tables(spark, BRONZE, LANDING)
+    for i, rows in enumerate(batches):
+        write_file(spark, folder, rows, i)
+        if stops or i == len(batches) - 1:
+            ingest.ingest(spark, folder, bronze, landing, state, as_of, days, max_files_per_trigger=1)
+    expected = expected_bronze(BRONZE, LANDING, [p for batch in batches for p in batch], as_of, days)
+    assert_same_rows(spark_rows(B.read_bars_table(spark, bronze)), expected)
+    assert spark.table(landing).count() == 0
+
+
 def _run_monitor(spark, build, keys, mode="update"):
     folder = tempfile.mkdtemp(prefix="landing-area-")
     for i, rows in enumerate(PAYLOADS):
