@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.session import scratch
+
 
 def not_null(df: DataFrame, col: str) -> DataFrame:
     """Rows whose column is null, whole."""
@@ -137,6 +139,43 @@ def table_diff(actual: DataFrame, expected: DataFrame, cols: list[str] | None =
     return surplus.select(F.explode(F.array_repeat(side, F.abs("_n"))).alias(side_col), *cols)
 
 
+def digests(df: DataFrame, part: Column, keys: list[str], cols: list[str], ranges: int = 64) -> DataFrame:
+    """One row per part of a table and range of hashed keys: its row count and two sums of row hashes.
+
+    Equal rows in any order give equal digests.  Rows are summed up where they lie, so only digests are shuffled.
+    """
+    row, again = F.xxhash64(*cols), F.xxhash64(F.lit(1), *cols)
+    halves = [h for x in (row, again) for h in (x.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(x, 32))]
+    grouped = df.groupBy(part.alias("_part"), F.pmod(F.xxhash64(*keys), F.lit(ranges)).alias("_range"))
+    return grouped.agg(F.array(F.count(F.lit(1)), *[F.sum(h) for h in halves]).alias("_digest"))
+
+
+def keyed_diff(before: DataFrame, after: DataFrame, keys: list[str], cols: list[str], part: Column, ranges: int = 64) -> DataFrame:
+    """Keys whose rows differ between two tables: ``change`` (added, removed or changed), and both rows as structs.
+
+    The tables are first compared by digests of their parts (a partition column, say) and key ranges; rows are read
+    and joined only where those differ, so equal tables cost one scan each.  Keys are unique
+    and not null in either table; in ``cols`` a null equals a null.
+    """
+    spark = before.sparkSession
+    sides = [digests(df, part, keys, keys + cols, ranges).withColumnRenamed("_digest", name) for df, name in ((before, "_old"), (after, "_new"))]
+    path = scratch(spark, "differing-ranges")
+    differing = sides[0].join(sides[1], sides[0]["_part"].eqNullSafe(sides[1]["_part"]) & (sides[0]["_range"] == sides[1]["_range"]), "full_outer")
+    differing = differing.filter(~F.col("_old").eqNullSafe(F.col("_new")))
+    differing.select(*[F.coalesce(sides[0][c], sides[1][c]).alias(c) for c in ("_part", "_range")]).write.parquet(path)
+    differing = spark.read.parquet(path)
+    rows = []
+    for df, name in ((before, "before"), (after, "after")):
+        placed = df.select(*keys, F.struct(*cols).alias(name), part.alias("_p"), F.pmod(F.xxhash64(*keys), F.lit(ranges)).alias("_r"))
+        if differing.isEmpty():
+            placed = placed.limit(0)
+        here = placed["_p"].eqNullSafe(differing["_part"]) & (placed["_r"] == differing["_range"])
+        rows.append(placed.join(differing, here, "left_semi").select(*keys, name))
+    both = rows[0].join(rows[1], keys, "full_outer").filter(~F.col("before").eqNullSafe(F.col("after")))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return both.select(*keys, change.alias("change"), "before", "after")
+
+
 @dataclass
 class Check:
     """One data test: a name and a function returning offending rows.

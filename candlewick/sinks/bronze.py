@@ -125,10 +125,10 @@ def partition_dates(spark: SparkSession, table: str) -> list[dt.date]:
     return out
 
 
-def drop_dates(spark: SparkSession, table: str, dates: list[dt.date]) -> None:
+def drop_dates(spark: SparkSession, table: str, dates: list[dt.date], column: str = "date") -> None:
     """Drop the partitions of ``dates``; those that don't exist are passed over."""
     if dates:
-        specs = ", ".join(f"PARTITION (date = DATE'{d.isoformat()}')" for d in dates)
+        specs = ", ".join(f"PARTITION ({column} = DATE'{d.isoformat()}')" for d in dates)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 

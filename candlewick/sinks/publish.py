@@ -11,7 +11,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Full rebuild under a temporary name, then a swap: a failed build keeps the old table.
 
     The old table is renamed aside before the swap and dropped after it, so a
@@ -22,10 +22,7 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, partition_by: l
         spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
     spark.sql(f"DROP TABLE IF EXISTS {aside}")
     spark.sql(f"DROP TABLE IF EXISTS {building}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(building)
+    df.write.mode("overwrite").format("parquet").saveAsTable(building)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
     spark.sql(f"ALTER TABLE {building} RENAME TO {name}")
