@@ -85,6 +85,16 @@ def merge(
     return joined.select(*out)
 
 
+def merge_touched(target: DataFrame, batch: DataFrame, keys: list[str], time_col: str) -> DataFrame:
+    """``merge``, joining only the target's rows of times that the batch holds; all others pass by unshuffled.
+
+    ``time_col`` is part of the key, and has few distinct values (days, say).  The batch is read twice: store it first.
+    """
+    times = [r[0] for r in batch.select(time_col).distinct().dropna().collect()]
+    touched = F.coalesce(F.col(time_col).isin(times), F.lit(False))
+    return merge(target.filter(touched), batch, keys).unionByName(target.filter(~touched))
+
+
 def latest_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The row with the largest ``order`` per key; ``order`` must be unique within a key.
 
@@ -104,13 +114,14 @@ def first_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 
 def backfill(target: DataFrame, source: DataFrame, keys: list[str], time_col: str, start, end, order: str | None = None) -> DataFrame:
-    """Keyed merge of the half-open slice [start, end) of ``source`` on ``time_col``."""
+    """Keyed merge of the half-open slice [start, end) of ``source`` on ``time_col``, which is part of the key."""
     if not keys:
         raise ValueError("a backfill needs a key")
     piece = source.filter((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)))
     if order:
         piece = latest_per_key(piece, keys, order)
-    return merge(target, piece.select(*target.columns), keys)
+    inside = F.coalesce((F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(end)), F.lit(False))
+    return merge(target.filter(inside), piece.select(*target.columns), keys).unionByName(target.filter(~inside))
 
 
 POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")

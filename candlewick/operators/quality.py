@@ -1,13 +1,14 @@
 """Data tests.  A check returns its offending rows; no rows means it passes.
 
-``run_checks`` reduces many checks to one report (failures, should_warn,
-should_error) while scanning the input once for all row-level checks.
+``run_checks`` tags every row with the checks it fails, stores those rows and
+reports failures, should_warn and should_error per check from what it stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,20 +179,23 @@ def keyed_diff(before: DataFrame, after: DataFrame, keys: list[str], cols: list[
 
 @dataclass
 class Check:
-    """One data test: a name and a function returning offending rows.
+    """One data test, told by the rows that fail it.
 
-    ``counts_groups`` marks checks whose offending rows are already groups
-    (unique, accepted values, duplicate keys), so failures count groups.
-    ``where`` filters the input first; ``limit`` caps the rows counted.
+    A row fails when ``condition`` holds; with ``repeats`` set, when further rows that meet the condition are equal in
+    those columns.  ``failures`` turns the failing rows into the number that counts (by default how
+    many there are; any aggregate over the table's columns will do), ``where`` limits the rows tested
+    and ``limit`` how many failing rows are stored and counted, in no fixed order.
     """
 
     name: str
-    offending: Callable[[DataFrame], DataFrame]
+    condition: Column
+    repeats: list[str] | None = None
+    failures: Column = field(default_factory=lambda: F.count(F.lit(1)))
     where: Column | None = None
     limit: int | None = None
+    value: Column | None = None
     warn_if: Callable[[Column], Column] = field(default=lambda n: n > 0)
     error_if: Callable[[Column], Column] = field(default=lambda n: n > 0)
-    row_condition: Column | None = None
 
 
 REPORT_SCHEMA = T.StructType(
@@ -204,83 +208,98 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _verdict(name: str, failures: Column, check: Check) -> list[Column]:
-    return [
-        F.lit(name).alias("check_name"),
-        failures.cast("bigint").alias("failures"),
-        check.warn_if(failures).alias("should_warn"),
-        check.error_if(failures).alias("should_error"),
-    ]
+def _and(*conditions: Column | None) -> Column:
+    out = F.lit(True)
+    for c in conditions:
+        out = out if c is None else out & F.coalesce(c, F.lit(False))
+    return out
+
+
+def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Every row that fails a check, once for each: ``check_name``, ``value`` and the table's own columns.
+
+    Each row is tagged with all checks it fails in a single pass.  Only checks on repeated values need more: their
+    columns are counted first, and only values that occur again are joined back.
+    """
+    tags = [F.when(_and(c.condition, c.where), F.struct(F.lit(c.name).alias("check_name"), (F.lit(None) if c.value is None else c.value)
+                                                        .cast("decimal(28,8)").alias("value")))
+            for c in checks if c.repeats is None]
+    tested = df
+    for i, c in enumerate(c for c in checks if c.repeats is not None):
+        test = _and(c.condition, c.where)
+        again = df.filter(test).groupBy(*c.repeats).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+        again = again.select(*[F.col(k).alias(f"_k{i}_{k}") for k in c.repeats], F.lit(True).alias(f"_again{i}"))
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in c.repeats])
+        tested = tested.join(again, same, "left")
+        tags.append(F.when(test & F.col(f"_again{i}"), F.struct(F.lit(c.name).alias("check_name"), F.lit(None).cast("decimal(28,8)").alias("value"))))
+    failed = tested.select(*df.columns, F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())).alias("_failed"))
+    return failed.select("_failed.check_name", "_failed.value", *df.columns)
+
+
+def stored_failures(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
+    """The failing rows that a run left; with ``like``, also when there are none."""
+    reader = spark.read if like is None else spark.read.schema(like.select(*[c for c in like.columns if c != "check_name"], "check_name").schema)
+    return reader.parquet(path)
 
 
 def run_checks(df: DataFrame, checks: list[Check], store_failures: str | None = None) -> DataFrame:
     """One report row per check: failures, should_warn, should_error.
 
-    Checks that flag single rows (``row_condition`` set, no filter or limit)
-    are counted together in one aggregate over one scan; the rest run as
-    their own query and are unioned in.  With ``store_failures``, each
-    check's offending rows are written under that folder, one table per check.
+    The failing rows are stored under ``store_failures`` (or a fresh folder), partitioned by check, in place of those
+    of the last run; the report is worked out from them, so the table itself is read for them alone.
     """
+    store_failures = store_failures or scratch(df.sparkSession, "check-failures")
     spark: SparkSession = df.sparkSession
-    fast = [c for c in checks if c.row_condition is not None and c.where is None and c.limit is None]
-    slow = [c for c in checks if c not in fast]
-    parts: list[DataFrame] = []
-    if fast:
-        counts = df.agg(*[F.count_if(c.row_condition).alias(f"c{i}") for i, c in enumerate(fast)])
-        rows = [counts.select(*_verdict(c.name, F.col(f"c{i}"), c)) for i, c in enumerate(fast)]
-        merged = rows[0]
-        for r in rows[1:]:
-            merged = merged.unionByName(r)
-        parts.append(merged)
-    for c in slow:
-        src = df if c.where is None else df.filter(c.where)
-        bad = c.offending(src)
-        if c.limit is not None:
-            bad = bad.limit(c.limit)
-        parts.append(bad.agg(F.count(F.lit(1)).alias("n")).select(*_verdict(c.name, F.col("n"), c)))
-    if store_failures:
-        store_offending_rows(df, checks, store_failures)
-    if not parts:
+    if not checks:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    limited = [c for c in checks if c.limit is not None]
+    rows = failing_rows(df, checks)
+    if limited:
+        parts = [rows.filter(~F.col("check_name").isin([c.name for c in limited]))]
+        parts += [rows.filter(F.col("check_name") == c.name).limit(c.limit) for c in limited]
+        rows = reduce(DataFrame.unionByName, parts)
+    rows.write.mode("overwrite").partitionBy("check_name").parquet(store_failures)
+    stored = stored_failures(spark, store_failures, rows)
+    number = F.lit(None).cast("long")
+    for i, c in enumerate(checks):
+        number = F.when(F.col("check_name") == c.name, F.col(f"_f{i}")).otherwise(number)
+    # A check's expression is worked out over its own rows; there are few checks, so every group computes all of them.
+    counted = stored.groupBy("check_name").agg(*[c.failures.cast("long").alias(f"_f{i}") for i, c in enumerate(checks)]).select("check_name", number.alias("_n"))
+    names = spark.createDataFrame([(i, c.name) for i, c in enumerate(checks)], "_at int, check_name string")
+    report = names.join(counted, "check_name", "left").withColumn("failures", F.coalesce("_n", F.lit(0)).cast("long"))
 
+    def verdict(which: str) -> Column:
+        out = F.lit(None).cast("boolean")
+        for i, c in enumerate(checks):
+            out = F.when(F.col("_at") == i, getattr(c, which)(F.col("failures"))).otherwise(out)
+        return out
 
-def store_offending_rows(df: DataFrame, checks: list[Check], path: str) -> None:
-    """Write every check's offending rows in one job, partitioned by check name.
+    return report.select("check_name", "failures", verdict("warn_if").alias("should_warn"), verdict("error_if").alias("should_error"))
 
-    Checks return rows of different shapes, so each row is kept as JSON.
-    """
-    parts = []
-    for c in checks:
-        src = df if c.where is None else df.filter(c.where)
-        bad = c.offending(src)
-        if c.limit is not None:
-            bad = bad.limit(c.limit)
-        parts.append(bad.select(F.lit(c.name).alias("check_name"), F.to_json(F.struct(*bad.columns)).alias("row")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out.write.mode("overwrite").partitionBy("check_name").parquet(path)
 
+def not_null_check(col: str, **options) -> Check:
+    return Check(f"not_null.{col}", F.col(col).isNull(), **options)
 
-def not_null_check(col: str) -> Check:
-    return Check(f"not_null.{col}", lambda d: not_null(d, col), row_condition=F.col(col).isNull())
 
+def positive_check(col: str, **options) -> Check:
+    return Check(f"positive.{col}", F.col(col) <= 0, value=F.col(col), **options)
 
-def positive_check(col: str) -> Check:
-    return Check(f"positive.{col}", lambda d: positive(d, col), row_condition=F.coalesce(F.col(col) <= 0, F.lit(False)))
 
+def accepted_values_check(col: str, values: list[str], **options) -> Check:
+    """Counts the distinct values outside the list unless told otherwise; null passes."""
+    return Check(f"accepted_values.{col}", ~F.col(col).isin(*values), **{"failures": F.count_distinct(F.col(col)), **options})
 
-def accepted_values_check(col: str, values: list[str]) -> Check:
-    return Check(f"accepted_values.{col}", lambda d: accepted_values(d, col, values))
 
+def duplicate_key_check(keys: list[str], **options) -> Check:
+    """Counts the keys seen more than once unless told otherwise; null keys are equal to each other."""
+    number = F.count_distinct(F.struct(*keys))
+    return Check("duplicate_key." + "_".join(keys), F.lit(True), repeats=keys, **{"failures": number, **options})
 
-def duplicate_key_check(keys: list[str]) -> Check:
-    return Check("duplicate_key." + "_".join(keys), lambda d: duplicate_keys(d, keys))
 
+def unique_check(col: str, within: list[str] | None = None, **options) -> Check:
+    """Values that occur again, in rows with the same ``within`` columns if given; null passes and every copy fails.
 
-def unique_check(col: str) -> Check:
-    return Check(f"unique.{col}", lambda d: unique(d, col))
+    Counts the repeated values unless told otherwise.
+    """
+    cols = [*(within or []), col]
+    return Check(f"unique.{col}", F.col(col).isNotNull(), repeats=cols, **{"failures": F.count_distinct(F.struct(*cols)), **options})

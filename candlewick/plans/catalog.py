@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.hashing import md5_key
 from candlewick.operators.analytics import asof_join
-from candlewick.operators.history import scd2_apply_snapshot, scd2_check, scd2_timestamp, snapshot_calendar
+from candlewick.operators.history import scd2_apply_snapshot, scd2_check, snapshot_calendar
 from candlewick.plans.loads import layer_database
+from candlewick.sinks import history as H
 from candlewick.sinks.publish import publish_table
 from candlewick.sources.tables import read_table
 
@@ -25,18 +26,21 @@ def load_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
 def pair_history_timestamp(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Versions that change only when last_refreshed passes the open version's start.
 
-    The history is kept in a table; a rerun without newer extracts leaves it as it is.
+    The history is kept in a table: built in bulk the first time, then each newer extract is merged into it, for
+    which older extracts are not needed.  A rerun without newer extracts leaves it as it is.
     """
     extracts = load_extracts(spark, base_dir)
     target = table or f"{layer_database(spark)}.pair_history_timestamp"
-    newest = extracts.agg(F.max("extract_date")).first()[0]
-    done = _processed_through(spark, target) if spark.catalog.tableExists(target) else None
-    if done is not None and (newest is None or newest <= done):
-        return spark.table(target)
-    versions = scd2_timestamp(extracts, KEY, "last_refreshed", NAMES, "extract_date")
-    published = publish_table(spark, versions.select(*KEY, *NAMES, "valid_from", "valid_to", "scd_id"), target)
-    _mark_processed(spark, target, newest)
-    return published
+    advance = H.merge_snapshots if spark.catalog.tableExists(target) else H.build_history
+    advance(spark, target, extracts, "extract_date", KEY, "last_refreshed", NAMES)
+    return H.read_history(spark, target, KEY).select(*KEY, *NAMES, "valid_from", "valid_to", "scd_id")
+
+
+def pair_snapshot_runs(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the extracts one by one into the stored pair history; one row per run with what it changed."""
+    target = table or f"{layer_database(spark)}.pair_history"
+    H.merge_snapshots(spark, target, load_extracts(spark, base_dir), "extract_date", KEY, "last_refreshed", NAMES)
+    return H.runs(spark, target)
 
 
 def pair_history_check(spark: SparkSession, base_dir: str) -> DataFrame:

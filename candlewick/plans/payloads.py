@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import analytics as A
-from candlewick.operators.incremental import backfill, latest_per_key, merge
+from candlewick.operators.incremental import backfill, latest_per_key, merge_touched
 from candlewick.operators import quality as Q
 from candlewick.schemas import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, PAIR
 from candlewick.session import scratch
@@ -176,9 +176,9 @@ def landing_insert_ignore(spark: SparkSession, base_dir: str, report: bool = Tru
 
 def bronze_merge_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bronze with the newest payload value of each bar upserted by key."""
-    bronze = read_bars(spark, base_dir)
-    batch = latest_valid_bars(spark, base_dir).select(*BAR_COLUMNS)
-    return merge(bronze, batch, BAR_KEY)
+    path = scratch(spark, "newest-bars")
+    latest_valid_bars(spark, base_dir).select(*BAR_COLUMNS).write.parquet(path)
+    return merge_touched(read_bars(spark, base_dir), spark.read.schema(BAR_SCHEMA).parquet(path), BAR_KEY, "date")
 
 
 def bronze_backfill_window(spark: SparkSession, base_dir: str, start: str = "2026-09-01", end: str = "2026-10-01") -> DataFrame:

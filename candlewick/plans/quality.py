@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import quality as Q
 from candlewick.operators.setops import except_, intersect
@@ -12,6 +15,8 @@ from candlewick.session import scratch
 from candlewick.sources.seeds import seed_bars, type_seed_lines
 from candlewick.sources.tables import read_bars, read_table
 
+log = logging.getLogger(__name__)
+
 # Market codes the silver tests accept.
 ACCEPTED_MARKETS = ["USD", "EUR", "GBP", "JPY", "BRL", "CHF", "CAD", "AUD"]
 
@@ -74,6 +79,29 @@ def quality_gate_report(spark: SparkSession, base_dir: str, store_failures: str
     return Q.run_checks(s, silver_suite(), store_failures=store_failures or scratch(spark, "check-failures"))
 
 
+def bar_suite(accepted_markets: list[str] = ACCEPTED_MARKETS) -> list[Q.Check]:
+    """Tests of stored bars and seed lines as they are: complete, positive, known markets, each date once a seed file."""
+    checks = [Q.not_null_check(c) for c in ["date", *MEASURES]]
+    checks += [Q.positive_check(c) for c in MEASURES]
+    checks.append(Q.accepted_values_check("market", accepted_markets))
+    checks.append(Q.unique_check("date", within=["origin"], where=F.col("line_no").isNotNull()))
+    return checks
+
+
+def quality_failure_store(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Every bar of bronze and seed files that fails a test, once for each test, with the place to repair it.
+
+    The rows are kept in ``store`` until the next run replaces them; failing tests are logged.
+    """
+    seeds = type_seed_lines(read_table(spark, base_dir, "seed_prices")).withColumnRenamed("seed_file", "origin")
+    bronze = read_bars(spark, base_dir).select("*", F.lit("bronze").alias("origin"), F.lit(None).cast("int").alias("line_no"))
+    store = store or scratch(spark, "bar-failures")
+    for r in Q.run_checks(bronze.unionByName(seeds), bar_suite(), store).collect():
+        if r["should_error"] or r["should_warn"]:
+            log.log(logging.ERROR if r["should_error"] else logging.WARNING, "%s: %d failures", r["check_name"], r["failures"])
+    return Q.stored_failures(spark, store).select("check_name", "origin", "line_no", "date", "asset", "market", "value")
+
+
 def unlisted_market_refs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair-list rows whose market code has no entry in the market code table."""
     pairs = read_table(spark, base_dir, "pair_list")
@@ -174,3 +202,29 @@ SELECT 'bronze_only' AS side, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM l
 LANDING_BRONZE_COMMON_SQL = "SELECT * FROM landing_bars INTERSECT SELECT * FROM bronze_bars"
 
 LANDING_NOT_IN_BRONZE_SQL = "SELECT * FROM landing_bars EXCEPT SELECT * FROM bronze_bars"
+
+QUALITY_FAILURE_STORE_SQL = """
+WITH seed AS (
+  SELECT seed_file, line_no, regexp_replace(timestamp, '\\r$', '') AS day, regexp_replace(open, '\\r$', '') AS open,
+         regexp_replace(high, '\\r$', '') AS high, regexp_replace(low, '\\r$', '') AS low,
+         regexp_replace(close, '\\r$', '') AS close, regexp_replace(volume, '\\r$', '') AS volume,
+         upper(regexp_extract(seed_file, '([^/]+)/currency_daily_[^/]*_([^_/]+)\\.csv$', 1)) AS asset,
+         upper(regexp_extract(seed_file, '([^/]+)/currency_daily_[^/]*_([^_/]+)\\.csv$', 2)) AS market
+  FROM seed_prices),
+b AS (
+  SELECT 'bronze' AS origin, CAST(NULL AS INTEGER) AS line_no, date, open, high, low, close, volume, asset, market FROM bronze_bars
+  UNION ALL
+  SELECT seed_file, line_no, CASE WHEN regexp_full_match(day, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(day AS DATE) END,
+         TRY_CAST(open AS DECIMAL(18,8)), TRY_CAST(high AS DECIMAL(18,8)), TRY_CAST(low AS DECIMAL(18,8)),
+         TRY_CAST(close AS DECIMAL(18,8)), TRY_CAST(volume AS DECIMAL(28,8)), asset, market FROM seed),
+m AS (
+  SELECT origin, line_no, date, asset, market, unnest(['open', 'high', 'low', 'close', 'volume']) AS col,
+         unnest([CAST(open AS DECIMAL(28,8)), high, low, close, volume]) AS value FROM b)
+SELECT 'not_null.date' AS check_name, origin, line_no, date, asset, market, CAST(NULL AS DECIMAL(28,8)) AS value FROM b WHERE date IS NULL
+UNION ALL SELECT 'not_null.' || col, origin, line_no, date, asset, market, NULL FROM m WHERE value IS NULL
+UNION ALL SELECT 'positive.' || col, origin, line_no, date, asset, market, value FROM m WHERE value <= 0
+UNION ALL SELECT 'accepted_values.market', origin, line_no, date, asset, market, NULL FROM b
+  WHERE market NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'BRL', 'CHF', 'CAD', 'AUD')
+UNION ALL SELECT 'unique.date', origin, line_no, date, asset, market, NULL
+  FROM (SELECT *, count(*) OVER (PARTITION BY origin, date) AS n FROM b WHERE line_no IS NOT NULL AND date IS NOT NULL) WHERE n > 1
+"""

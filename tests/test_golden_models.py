@@ -8,6 +8,7 @@ from candlewick.functions.numeric import pct_change
 from candlewick.operators import analytics as A
 from candlewick.operators import quality as Q
 from candlewick.operators.staging import silver
+from candlewick.plans.quality import silver_suite
 from tests.builders import MODEL_BARS, bar, bars_df, d
 
 
@@ -93,5 +94,27 @@ def test_offending_rows_are_stored_per_check(spark):
     Q.run_checks(s, [Q.positive_check("open"), Q.unique_check("date")], store_failures=folder).collect()
     stored = spark.read.parquet(folder)
     counts = {r["check_name"]: r["count"] for r in stored.groupBy("check_name").count().collect()}
-    assert counts == {"positive.open": 1, "unique.date": 2}
-    assert '"asset":"AAA"' in stored.filter("check_name = 'positive.open'").first()["row"]
+    assert counts == {"positive.open": 1, "unique.date": 4}
+    assert stored.filter("check_name = 'positive.open'").first()["asset"] == "AAA"
+
+
+def test_checks_set_their_own_count_filter_limit_and_thresholds(spark):
+    rows = [bar("2024-01-01", i - 2, 1, 1, 1, 10 * i, asset) for i, asset in enumerate("ABCDE")]
+    checks = [
+        Q.positive_check("open", failures=F.sum("volume"), warn_if=lambda n: n > 10, error_if=lambda n: n > 30),
+        Q.positive_check("open", where=F.col("asset") != "A"),
+        Q.accepted_values_check("asset", ["A"], limit=2),
+        Q.not_null_check("close"),
+    ]
+    checks[1].name = "positive.open.without_a"
+    report = {r["check_name"]: tuple(r)[1:] for r in Q.run_checks(bars_df(spark, rows), checks).collect()}
+    assert report == {"positive.open": (30, True, False), "positive.open.without_a": (2, True, True),
+                      "accepted_values.asset": (2, True, True), "not_null.close": (0, False, False)}
+    assert Q.run_checks(bars_df(spark, rows), []).count() == 0
+
+
+def test_the_silver_suite_reads_its_table_twice(spark, tmp_path):
+    folder = str(tmp_path / "bars")
+    bars_df(spark, MODEL_BARS).write.parquet(folder)
+    plan = Q.failing_rows(silver(spark.read.parquet(folder)), silver_suite())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and "NestedLoop" not in plan
