@@ -249,3 +249,87 @@ def approx_distinct_per(df: DataFrame, group: str, cols: list[str], lg_k: int =
     """Approximate distinct count of ``cols`` per ``group`` with a mergeable HLL sketch."""
     key = F.concat_ws("\u0001", *[F.col(c) for c in cols])
     return df.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("approx"))
+
+
+def running_product(df: DataFrame, time_col: str, value: str, name: str, slice_by: str = "year") -> DataFrame:
+    """Add the product of ``value`` over all rows up to each one, along a single series with one row a time.
+
+    Works in two levels: products of whole slices of time are carried forward on the driver (one number a slice),
+    then each slice runs on from its start, so no task holds the whole series.  The input is read twice.
+    """
+    part = F.trunc(F.col(time_col).cast("date"), slice_by)
+    totals = sorted(df.groupBy(part.alias("_slice")).agg(F.product(value).alias("p")).collect())
+    starts, reached = [], 1.0
+    for slice_, product in totals:
+        starts.append((slice_, reached))
+        reached *= product
+    earlier = df.sparkSession.createDataFrame(starts, "_slice date, _before double")
+    upto = Window.partitionBy("_slice").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    placed = df.withColumn("_slice", part).join(earlier, "_slice", "left")
+    return placed.withColumn(name, F.col("_before") * F.product(value).over(upto)).drop("_slice", "_before")
+
+
+def equal_weighted_index(df: DataFrame, base: float = 100.0) -> DataFrame:
+    """Daily index over all series of ``df``: each day multiplies it by the mean growth of that day's closes.
+
+    Growth is against the series' previous bar, however old; a series' first bar has none, and a day
+    without any growth leaves the index where it was.
+    """
+    growth = ratio(F.col("close"), F.lag("close").over(_series()))
+    days = df.withColumn("_growth", growth).groupBy(F.col("date").cast("date").alias("date")).agg(
+        F.count(F.lit(1)).alias("assets"), F.count("_growth").alias("movers"), F.coalesce(F.avg("_growth"), F.lit(1.0)).alias("day_factor")
+    )
+    return running_product(days, "date", "day_factor", "_level").select("*", (base * F.col("_level")).alias("index_level")).drop("_level")
+
+
+def consolidate(df: DataFrame, base: str = "USD") -> DataFrame:
+    """Each asset's daily volume, turnover and volume-weighted price over all markets, converted to ``base``.
+
+    Rates are the day's median implied ones; bars of a market without a rate are counted but not converted.
+    """
+    rates = implied_fx(df, base).select("date", "market", F.col("fx_median").alias("_rate"))
+    rows = df.filter((F.col("close") > 0) & (F.col("volume") > 0)).withColumn("date", F.col("date").cast("date"))
+    rows = rows.join(rates, ["date", "market"], "left").withColumn("_rate", F.when(F.col("market") == base, 1.0).otherwise(F.col("_rate")))
+    known = F.col("_rate").isNotNull()
+    worth = F.col("volume").cast("double") * F.col("close").cast("double") / F.col("_rate")
+    out = rows.groupBy("date", "asset").agg(
+        F.count(F.lit(1)).alias("markets"), F.count("_rate").alias("converted"),
+        F.sum(F.when(known, F.col("volume"))).alias("volume"), F.sum(worth).alias(f"turnover_{base.lower()}"),
+    )
+    return out.withColumn(f"price_{base.lower()}", F.col(f"turnover_{base.lower()}") / F.col("volume").cast("double"))
+
+
+def scorecard(df: DataFrame, spans: tuple[int, ...] = (7, 30, 365), year: int = 365) -> DataFrame:
+    """Each series' latest close, its change over spans of days back from there, and its range over the last year.
+
+    The base of a change is the latest close at least that many days older; null if there is none.
+    """
+    day = F.col("date").cast("date")
+    rows = df.withColumn("date", day).withColumn("last_date", F.max(day).over(Window.partitionBy(*PAIR)))
+    recent = F.col("date") > F.date_sub("last_date", year)
+    bases = {n: F.max_by("close", F.when(F.col("date") <= F.date_sub("last_date", n), F.col("date"))) for n in spans}
+    out = rows.groupBy(*PAIR).agg(
+        F.max("last_date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        *[b.alias(f"_base_{n}") for n, b in bases.items()],
+        F.max(F.when(recent, F.col("high"))).alias(f"high_{year}d"), F.min(F.when(recent, F.col("low"))).alias(f"low_{year}d"),
+    )
+    changes = [pct_change(F.col(f"_base_{n}"), F.col("last_close")).alias(f"change_{n}d") for n in spans]
+    return out.select(*PAIR, "last_date", "last_close", *changes, f"high_{year}d", f"low_{year}d")
+
+
+def backtest_moving_average(df: DataFrame, n: int = 30) -> DataFrame:
+    """Growth from holding each series only after closes above its trailing n-bar mean, beside holding it throughout.
+
+    Signals compare sums of decimals exactly: a close equal to the mean is no signal.
+    """
+    w = _series()
+    frame = w.rowsBetween(-(n - 1), 0)
+    signal = F.col("close") * F.count("close").over(frame) > F.sum("close").over(frame)
+    rows = df.select(*PAIR, "date", "close", signal.alias("_signal"), ratio(F.col("close"), F.lag("close").over(w)).alias("_growth"))
+    rows = rows.withColumn("_held", F.coalesce(F.lag("_signal").over(w), F.lit(False)))
+    rows = rows.withColumn("_bought", F.col("_held") & ~F.coalesce(F.lag("_held").over(w), F.lit(False)))
+    return rows.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if("_held").alias("held"), F.count_if("_bought").alias("trades"),
+        F.coalesce(F.product(F.when(F.col("_held"), F.col("_growth"))), F.lit(1.0)).alias("signal_growth"),
+        ratio(F.max_by("close", "date"), F.min_by("close", "date")).alias("hold_growth"),
+    )
