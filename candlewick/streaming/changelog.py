@@ -32,6 +32,12 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return agg.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*cols)
 
 
+def read_last_batch(spark: SparkSession, path: str) -> DataFrame:
+    """What the newest batch wrote: the whole result of a query in complete mode."""
+    rows = spark.read.parquet(path)
+    return rows.filter(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0])).drop("batch_id")
+
+
 def run_to_completion(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "update") -> None:
     """Process everything available now through ``sink`` and stop."""
     query = (

@@ -54,18 +54,24 @@ def sliding_market_load(payloads: DataFrame, length: str = "24 hours", slide: st
     )
 
 
-def fetch_sessions(payloads: DataFrame, gap: str = "6 hours", delay: str = "30 days") -> DataFrame:
-    """Fetch sessions per requested pair: runs of fetches less than ``gap`` apart."""
+def fetch_sessions(payloads: DataFrame, gap: str = "6 hours", delay: str | None = None) -> DataFrame:
+    """Fetch sessions per requested pair: runs of fetches less than ``gap`` apart.
+
+    Run it in complete mode, where every batch gives all sessions so far and no fetch is too late to count.  With a
+    ``delay`` it also runs in append mode, which drops what is later than that and keeps less state.
+    """
     rows = payloads.select("requested_asset", "requested_market", event_time("fetched_at").alias("fetched_at"))
-    rows = rows.withWatermark("fetched_at", delay)
-    agg = rows.groupBy("requested_asset", "requested_market", F.session_window("fetched_at", gap)).agg(
+    rows = rows if delay is None else rows.withWatermark("fetched_at", delay)
+    # Spark joins windows that just touch; a microsecond less keeps fetches a whole gap apart in sessions of their own.
+    window = F.session_window("fetched_at", f"{gap} -1 microseconds")
+    agg = rows.groupBy("requested_asset", "requested_market", window).agg(
         F.count(F.lit(1)).alias("payloads")
     )
     return agg.select(
         "requested_asset",
         "requested_market",
         F.col("session_window.start").cast("timestamp_ntz").alias("session_start"),
-        F.col("session_window.end").cast("timestamp_ntz").alias("session_end"),
+        (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).cast("timestamp_ntz").alias("session_end"),
         "payloads",
     )
 

@@ -162,6 +162,19 @@ def test_running_pair_stats(spark):
     assert got[("BBB", "EUR")] == (1, 1, d("2026-12-01"), Decimal("6.00000000"))
 
 
+def test_fetch_sessions_count_fetches_however_late(spark):
+    folder, out = tempfile.mkdtemp(prefix="landing-area-"), tempfile.mkdtemp(prefix="monitor-out-")
+    hours = [[0, 3, 3000], [3002, 5000], [9, 15, 2000], [6]]
+    for i, batch in enumerate(hours):
+        write_file(spark, folder, [payload(10 * i + k, None, h) for k, h in enumerate(batch)], i)
+    sink = os.path.join(out, "rows")
+    changelog.run_to_completion(monitors.fetch_sessions(payload_stream(spark, folder, 1)), changelog.changelog_writer(sink), os.path.join(out, "ck"), "complete")
+    start = dt.datetime(2026, 12, 1)
+    got = {(r["session_start"] - start, r["session_end"] - start): r["payloads"] for r in changelog.read_last_batch(spark, sink).collect()}
+    assert {(a.total_seconds() / 3600, b.total_seconds() / 3600): n for (a, b), n in got.items()} == {
+        (0, 15): 4, (15, 21): 1, (2000, 2006): 1, (3000, 3008): 2, (5000, 5006): 1}
+
+
 def test_hourly_outcomes(spark):
     got = _run_monitor(spark, monitors.hourly_outcomes, ["window_start", "outcome"])
     counts = {(r["window_start"].hour, r["window_start"].day, r["outcome"]): r["payloads"] for r in got.collect()}
