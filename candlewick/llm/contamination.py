@@ -79,8 +79,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
                       item_text_col: str = "text") -> DataFrame:
     """The documents that hold no benchmark window, with their columns unchanged."""
     _, found = _match(docs, benchmark, text_col, item_col, item_text_col)
-    hit = stored(found.select(F.col("text_key").alias("hit_key")), "contaminated")
-    return docs.join(small(hit), _text_key(docs[text_col]) == F.col("hit_key"), "left_anti")
+    hit = small(stored(found.select("text_key"), "contaminated"))
+    return docs.join(hit, _text_key(docs[text_col]) == hit["text_key"], "left_anti")
 
 
 def _text_key(text: Column) -> Column:

@@ -101,11 +101,15 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     best = stored(copies.join(best.select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")), same).select(
         "kept_id", "kept_key", "copies"), "kept")
     empty = rows.where("n = 0").select(F.col("id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
-    match = docs[id_col].eqNullSafe(F.col("kept_id")) & (_text_key(docs[text_col]) == F.col("kept_key"))
     once = best.where("copies = 1").drop("copies").union(empty)
     again = best.where("copies > 1").drop("copies")
-    return docs.join(small(once), match, "left_semi").union(
-        docs.join(small(again), match, "left_semi").dropDuplicates([id_col, text_col]))
+
+    def named(rows: DataFrame) -> DataFrame:
+        rows = small(rows)
+        same = docs[id_col].eqNullSafe(rows["kept_id"]) & (_text_key(docs[text_col]) == rows["kept_key"])
+        return docs.join(rows, same, "left_semi")
+
+    return named(once).union(named(again).dropDuplicates([id_col, text_col]))
 
 
 def _text_key(text: Column) -> Column:
