@@ -57,7 +57,7 @@ def _sets(text: Column, prefix_only: bool) -> Column:
     @F.pandas_udf("set_id long, n long, tokens array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for part in series_slices(texts, 4 << 20):
+        for part in series_slices(texts, 1 << 20):
             for tokens in shingles(part):
                 n = len(tokens)
                 kept = n - (4 * n + 4) // 5 + _required(n) if prefix_only else n
