@@ -215,6 +215,11 @@ def _and(*conditions: Column | None) -> Column:
     return out
 
 
+def _pick(cases: list[tuple[Column, Column]]) -> Column:
+    """The value of the first case that holds, as one flat expression however many cases there are."""
+    return reduce(lambda out, case: out.when(*case), cases[1:], F.when(*cases[0]))
+
+
 def failing_rows(df: DataFrame, checks: list[Check]) -> DataFrame:
     """Every row that fails a check, once for each: ``check_name``, ``value`` and the table's own columns.
 
@@ -260,19 +265,14 @@ def run_checks(df: DataFrame, checks: list[Check], store_failures: str | None =
         rows = reduce(DataFrame.unionByName, parts)
     rows.write.mode("overwrite").partitionBy("check_name").parquet(store_failures)
     stored = stored_failures(spark, store_failures, rows)
-    number = F.lit(None).cast("long")
-    for i, c in enumerate(checks):
-        number = F.when(F.col("check_name") == c.name, F.col(f"_f{i}")).otherwise(number)
+    number = _pick([(F.col("check_name") == c.name, F.col(f"_f{i}")) for i, c in enumerate(checks)])
     # A check's expression is worked out over its own rows; there are few checks, so every group computes all of them.
     counted = stored.groupBy("check_name").agg(*[c.failures.cast("long").alias(f"_f{i}") for i, c in enumerate(checks)]).select("check_name", number.alias("_n"))
     names = spark.createDataFrame([(i, c.name) for i, c in enumerate(checks)], "_at int, check_name string")
     report = names.join(counted, "check_name", "left").withColumn("failures", F.coalesce("_n", F.lit(0)).cast("long"))
 
     def verdict(which: str) -> Column:
-        out = F.lit(None).cast("boolean")
-        for i, c in enumerate(checks):
-            out = F.when(F.col("_at") == i, getattr(c, which)(F.col("failures"))).otherwise(out)
-        return out
+        return _pick([(F.col("_at") == i, getattr(c, which)(F.col("failures"))) for i, c in enumerate(checks)])
 
     return report.select("check_name", "failures", verdict("warn_if").alias("should_warn"), verdict("error_if").alias("should_error"))
 
