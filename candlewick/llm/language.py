@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,23 +20,31 @@ from pyspark.sql import functions as F
 from candlewick.llm.batches import series_slices
 
 WORDS = re.compile(r"[^\W\d_]+")
-PIECE_BYTES = 8
-WORD_BYTES = 32
+IN_WORDS = re.compile(r" ?[^\W\d_]*")
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+BLOCK_BYTES = 1 << 18
+STEPS = 512
 UNKNOWN = "und"
 
 
 def read_pieces(path: str) -> list[bytes]:
-    """Pieces of a ``.tiktoken`` rank file, up to 8 bytes each, with all single bytes."""
+    """All pieces of a ``.tiktoken`` rank file, with all single bytes, so that every word can be cut into pieces."""
     with open(path, "rb") as lines:
-        ranked = (base64.b64decode(line.split()[0]) for line in lines if line.strip())
-        return sorted({p for p in ranked if len(p) <= PIECE_BYTES and 0 not in p} | {bytes([b]) for b in range(1, 256)})
+        return sorted({base64.b64decode(line.split()[0]) for line in lines if line.strip()} | {bytes([b]) for b in range(256)})
+
+
+def _running_codes(data: np.ndarray) -> np.ndarray:
+    """Codes of all beginnings of ``data``; the code of any stretch follows from two of them."""
+    powers = np.multiply.accumulate(np.full(len(data), FACTOR))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers, dtype=np.uint64)])
 
 
 class PieceTable:
-    """Finds the number of a piece by its bytes, packed into one integer; 0 stands for no piece."""
+    """Finds the number of a piece by the 64-bit code of its bytes; 0 stands for no piece."""
 
     def __init__(self, pieces: list[bytes]):
-        codes = np.array([int.from_bytes(p, "big") for p in pieces], np.uint64)
+        self.reach = max((len(p) for p in pieces if IN_WORDS.fullmatch(p.decode("utf-8", "ignore"))), default=1)
+        codes = np.array([_running_codes(np.frombuffer(p, np.uint8))[-1] for p in pieces], np.uint64)
         self.codes, self.levels = np.concatenate([[np.uint64(0)], codes]), []
         rest = np.arange(1, len(self.codes))
         while len(rest):
@@ -52,7 +60,7 @@ class PieceTable:
         return ((codes * factor) >> np.uint64(44)).astype(np.int64)
 
     def find(self, codes: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(codes), np.int32)
+        found = np.zeros(codes.shape, np.int32)
         for factor, slots in self.levels:
             number = slots[self._slot(codes, factor)]
             found = np.where(self.codes[number] == codes, number, found)
@@ -69,52 +77,91 @@ class LanguageModel:
     prior: np.ndarray
 
 
-def _lattice(words: list[bytes], table: PieceTable):
-    """Yield (end, length, rows, piece numbers) for every piece of every word; words come longest first."""
-    sizes = np.array([len(w) for w in words])
-    data = np.frombuffer(b"".join(w.ljust(WORD_BYTES, b"\0") for w in words), np.uint8).reshape(-1, WORD_BYTES).astype(np.uint64)
-    for end in range(1, sizes.max(initial=0) + 1):
-        rows = int(np.searchsorted(-sizes, -end, side="right"))
-        code = np.zeros(rows, np.uint64)
-        for length in range(1, min(end, PIECE_BYTES) + 1):
-            code |= data[:rows, end - length] << np.uint64(8 * (length - 1))
-            yield end, length, rows, table.find(code)
+class Lattice:
+    """All pieces in a list of words, by the place where they end; words come longest first."""
+
+    def __init__(self, words: list[bytes], table: PieceTable):
+        self.table, self.sizes = table, np.array([len(w) for w in words], np.int64)
+        self.longest = int(self.sizes.max(initial=0))
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        data = b"".join(words)
+        self.codes = _running_codes(np.frombuffer(data + data[-1:] * STEPS, np.uint8))
+        inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+        self.back = np.concatenate([np.ones(1, np.uint64), np.multiply.accumulate(np.full(len(self.codes) - 1, inverse))])
+
+    def rows(self, end: int) -> int:
+        """Number of words with at least ``end`` bytes."""
+        return int(np.searchsorted(-self.sizes, -end, side="right"))
+
+    def ending(self, first: int, last: int) -> np.ndarray:
+        """Piece numbers by length (from 1), end (``first`` up to ``last``) and word with ``first`` bytes or more."""
+        stop = self.begins[:self.rows(first)] + np.arange(first, last)[:, None]
+        start = np.maximum(stop - np.arange(1, min(last - 1, self.table.reach) + 1)[:, None, None], 0)
+        return self.table.find((self.codes[stop] - self.codes[start]) * self.back[start])
+
+
+def _blocks(words: list[bytes], table: PieceTable) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Positions and lattices of words, longest first, at most 256 KB or one word at a time."""
+    order = np.argsort([-len(w) for w in words], kind="stable")
+    number = np.cumsum([len(words[i]) for i in order], dtype=np.int64) // BLOCK_BYTES
+    for block in np.split(order, np.flatnonzero(np.diff(number)) + 1):
+        yield block, Lattice([words[i] for i in block], table)
+
+
+def _logs(chances: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(chances)
+
+
+def _ahead(lattice: Lattice, logs: np.ndarray) -> Iterator[np.ndarray]:
+    """For each end from 1, log probabilities of all segmentations of the words' bytes up to there."""
+    reach, first = lattice.table.reach, 1
+    recent = np.full((reach, len(lattice.sizes), logs.shape[1]), -np.inf)
+    recent[-1] = 0
+    while first <= lattice.longest:
+        rows = lattice.rows(first)
+        last = min(first + 1 + STEPS // rows, lattice.longest + 1)
+        parts = logs[lattice.ending(first, last)]
+        ahead = np.concatenate([recent[:, :rows], np.empty((last - first, rows, logs.shape[1]))])
+        for at in range(last - first):
+            terms = parts[:, at] + ahead[at + reach - len(parts):at + reach][::-1]
+            top = terms.max(0)
+            ahead[at + reach] = top + np.log(np.exp(terms - top).sum(0))
+            yield ahead[at + reach, :lattice.rows(first + at)]
+        recent, first = ahead[-reach:], last
 
 
 def word_chances(words: list[bytes], table: PieceTable, chances: np.ndarray) -> np.ndarray:
     """Log probability of each word by language: the forward algorithm over all segmentations, words in lockstep."""
-    order = np.argsort([-len(w) for w in words], kind="stable")
-    ordered = [words[i] for i in order]
-    ahead = np.zeros((WORD_BYTES + 1, len(words), chances.shape[1]))
-    ahead[0] = 1
-    for end, length, rows, piece in _lattice(ordered, table):
-        ahead[end, :rows] += ahead[end - length, :rows] * chances[piece]
-    result = np.empty((len(words), chances.shape[1]))
-    result[order] = np.log(ahead[[len(w) for w in ordered], np.arange(len(words))])
+    result, logs = np.zeros((len(words), chances.shape[1])), _logs(chances)
+    for block, lattice in _blocks(words, table):
+        for end, now in enumerate(_ahead(lattice, logs), 1):
+            longer = lattice.rows(end + 1)
+            result[block[longer:len(now)]] = now[longer:]
     return result
 
 
-def _expect(words: list[bytes], counts: np.ndarray, table: PieceTable, chances: np.ndarray) -> np.ndarray:
+def expected_uses(words: list[bytes], counts: np.ndarray, table: PieceTable, chances: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in one language's words, over all segmentations."""
-    order = np.argsort([-len(w) for w in words], kind="stable")
-    ordered, weight = [words[i] for i in order], counts[order]
-    ahead, back = np.zeros((WORD_BYTES + 1, len(words))), np.zeros((WORD_BYTES + 1, len(words)))
-    steps = list(_lattice(ordered, table))
-    ahead[0], sizes = 1, np.array([len(w) for w in ordered])
-    for end, length, rows, piece in steps:
-        ahead[end, :rows] += ahead[end - length, :rows] * chances[piece]
-    back[sizes, np.arange(len(words))] = weight / ahead[sizes, np.arange(len(words))]
-    uses = np.zeros(len(chances))
-    for end, length, rows, piece in reversed(steps):
-        share = chances[piece] * back[end, :rows]
-        back[end - length, :rows] += share
-        uses += np.bincount(piece, share * ahead[end - length, :rows], len(chances))
+    uses, logs = np.zeros(len(chances)), _logs(chances)
+    for block, lattice in _blocks(words, table):
+        ahead = [np.zeros(len(block)), *(now[:, 0] for now in _ahead(lattice, logs[:, None]))]
+        back = [np.full(len(a), -np.inf) for a in ahead]
+        for end in range(lattice.longest, 0, -1):
+            longer = lattice.rows(end + 1)
+            back[end][longer:] = np.log(counts[block[longer:len(back[end])]]) - ahead[end][longer:]
+            pieces = lattice.ending(end, end + 1)[:, 0]
+            for k in np.flatnonzero(pieces.any(1)):
+                share, start = logs[pieces[k]] + back[end], end - k - 1
+                rest = back[start][:len(share)]
+                np.logaddexp(rest, share, out=rest)
+                uses += np.bincount(pieces[k], np.exp(share + ahead[start][:len(share)]), len(chances))
     return uses
 
 
-def _parts(words: Iterable[str]) -> list[list[bytes]]:
-    """Each word's bytes after a blank, cut every 32 bytes so that no probability underflows."""
-    return [[b[i:i + WORD_BYTES] for i in range(0, len(b), WORD_BYTES)] for b in (b" " + w.encode("utf-8", "replace") for w in words)]
+def _bytes(words: Iterable[str]) -> list[bytes]:
+    """Each word's bytes after a blank, as most pieces that begin a word have one."""
+    return [b" " + w.encode("utf-8", "replace") for w in words]
 
 
 def fit(labelled: DataFrame, pieces: list[bytes], text_col: str = "text", lang_col: str = "lang",
@@ -139,13 +186,11 @@ def fit(labelled: DataFrame, pieces: list[bytes], text_col: str = "text", lang_c
     chances = np.zeros((len(pieces) + 1, len(languages)))
     for k, language in enumerate(languages):
         own = counted[counted.lang == language].sort_values("word")
-        split = _parts(own.word)
-        words = [p for parts in split for p in parts]
-        counts = np.repeat(own["count"].to_numpy(float), [len(p) for p in split])
-        p = np.r_[0.0, np.array([0.1 ** len(x) for x in pieces])]
+        words, counts = _bytes(own.word), own["count"].to_numpy(float)
+        p = np.r_[0.0, np.array([0.1 ** len(x) if len(x) <= table.reach else 0.0 for x in pieces])]
         for _ in range(rounds):
             p /= p.sum()
-            p = np.r_[0.0, _expect(words, counts, table, p)[1:] + 0.01] if words else p
+            p = np.r_[0.0, expected_uses(words, counts, table, p)[1:] + 0.01] if words else p
         chances[:, k] = p / p.sum()
     prior = np.array([sizes[x] for x in languages], float)
     return LanguageModel(languages, table, chances, np.log(prior / prior.sum()) if len(prior) else prior)
@@ -157,13 +202,10 @@ def _score(texts: list[str], model: LanguageModel) -> tuple[list[str], list[floa
     total = np.tile(model.prior, (len(texts), 1))
     if sum(lengths):
         number, words = pd.factorize(np.array([w for f in found for w in f], dtype=object))
-        split = _parts(words)
-        logs = word_chances([p for parts in split for p in parts], model.table, model.chances)
-        owner = np.repeat(np.arange(len(words)), [len(p) for p in split])
+        logs = word_chances(_bytes(words), model.table, model.chances)
         doc = np.repeat(np.arange(len(texts)), lengths)
         for k in range(len(model.languages)):
-            by_word = np.bincount(owner, logs[:, k], len(words))
-            total[:, k] += np.bincount(doc, by_word[number], len(texts))
+            total[:, k] += np.bincount(doc, logs[number, k], len(texts))
     best = total.argmax(1)
     sure = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
     known = [any(c.isalpha() for w in f for c in w) for f in found]
