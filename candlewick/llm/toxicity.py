@@ -1,10 +1,9 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Labels exist for documents only, so tokens are labelled first: words and word
-beginnings that occur in toxic documents far more often than chance allows mark
-their tokens as toxic.  The field has a weight for each of these features and for
-each pair of neighbouring tags.  Forward-backward marginals give every token's
-probability; their sum, calibrated on the labelled documents, gives the score.
+The field has a weight for words, for word beginnings and for each pair of neighbouring
+tags.  Labels exist for documents only, so training estimates the tokens' tags from them.
+Forward-backward marginals give every token's probability; their sum, calibrated on the
+labelled documents, gives the score.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from math import exp, log
+from math import exp, log1p
 
 import numpy as np
 import pandas as pd
@@ -40,28 +39,38 @@ def features(word: str) -> list[str]:
     return [word + " ", *(word[:k] for k in PREFIXES if len(word) >= k)]
 
 
+def tokens(text: str) -> list[str]:
+    """Words in lower case; each is one match in the text as written, so that offsets stay true."""
+    return [w.lower() for w in WORDS.findall(text)]
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_toxic: int = 1000,
-        max_clean: int = 4000, seed: int = 5) -> ToxicityModel:
+        max_clean: int = 4000, max_chars: int = 20_000_000, seed: int = 5) -> ToxicityModel:
     """Learn from labelled documents: about ``max_toxic`` of label 1 and ``max_clean`` of label 0 at most.
 
-    Rows beyond the bounds are left out by a hash of the text.  Null texts, null labels
-    and repeated texts are dropped.  Without toxic rows, every score is near 0.
+    Of each label, about ``max_chars`` characters are drawn at most.  Rows beyond the bounds
+    are left out by a hash of the text; every token of the drawn ones counts.  Null texts,
+    null labels and near copies are dropped.  Without toxic rows, every score is near 0.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where(
         "text is not null and label in (0, 1)")
-    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sizes = {r.label: r for r in rows.groupBy("label").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
+
+    def share(label: int, most: int) -> float:
+        return min(most / sizes[label].n, max_chars / max(sizes[label].chars, 1)) if label in sizes else 0.0
+
     chance = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("label") == 1, max_toxic / max(counts.get(1, 0), 1)).otherwise(max_clean / max(counts.get(0, 0), 1))
-    drawn = rows.where(chance < share).distinct().toPandas().sort_values(["label", "text"])
-    texts, labels = _one_of_each_copy(drawn.text.tolist(), drawn.label.tolist())
-    return _fit_field(texts, np.array(labels, int), np.random.default_rng(seed))
+    drawn = rows.where(chance < F.when(F.col("label") == 1, share(1, max_toxic)).otherwise(share(0, max_clean)))
+    drawn = drawn.distinct().toPandas().sort_values(["label", "text"])
+    docs, labels = _one_of_each_copy(drawn.text.tolist(), drawn.label.tolist())
+    return fit_field(docs, np.array(labels, int))
 
 
 def _one_of_each_copy(texts: list[str], labels: list[int]) -> tuple[list, list]:
     """Token lists without near copies, whose shared words would all look like signs of their common label."""
     seen, kept, marks = set(), [], []
     for text, label in zip(texts, labels):
-        words = WORDS.findall(text.lower())
+        words = tokens(text)
         codes = pd.util.hash_array(np.array(words or [""], dtype=object), categorize=False)
         runs = codes[2:] + codes[1:-1] * np.uint64(3) + codes[:-2] * np.uint64(5) if len(codes) > 2 else codes
         signs = {(k, int((runs * np.uint64(m)).min())) for k, m in enumerate((1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))}
@@ -72,82 +81,89 @@ def _one_of_each_copy(texts: list[str], labels: list[int]) -> tuple[list, list]:
     return kept, marks
 
 
-def _fit_field(docs: list[list[str]], labels: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
+class Chains:
+    """Documents as chains of at most ``length`` tokens, longest first, for passes in lockstep."""
+
+    def __init__(self, docs: list[list[str]], length: int = 64):
+        number, self.vocabulary = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
+        sizes = np.array([len(d) for d in docs])
+        begins = np.cumsum(sizes) - sizes
+        cuts = [(min(length, n - k), doc, begin + k) for doc, (begin, n) in enumerate(zip(begins, sizes)) for k in range(0, n, length)]
+        self.sizes, self.doc, start = np.array(sorted(cuts, key=lambda c: -c[0]), int).T
+        rows = [int(np.searchsorted(-self.sizes, -t, side="right")) for t in range(1, self.sizes[0] + 1)]
+        self.words = [number[start[:n] + t] for t, n in enumerate(rows)]
+
+    def ahead(self, emit: np.ndarray, pair: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Toxic share of the forward values by position, and the log of each chain's sum over all taggings."""
+        shares, total = [], np.zeros(len(self.sizes))
+        for words in self.words:
+            last = shares[-1][:len(words)] if shares else None
+            clean = 1.0 if last is None else (1 - last) * pair[0, 0] + last * pair[1, 0]
+            toxic = emit[words] * (1.0 if last is None else (1 - last) * pair[0, 1] + last * pair[1, 1])
+            total[:len(words)] += np.log(clean + toxic)
+            shares.append(toxic / (clean + toxic))
+        return shares, total
+
+    def expected(self, shares: list[np.ndarray], emit: np.ndarray, pair: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected toxic tags by word, and expected tag pairs, with a weight for each chain."""
+        toxic, pairs, back = [], np.zeros((2, 2)), np.zeros(0)
+        for t in range(len(self.words) - 1, -1, -1):
+            words, share = self.words[t], shares[t]
+            back = np.concatenate([back, np.full(len(words) - len(back), 0.5)])
+            both = share * back
+            toxic.append(weight[:len(words)] * both / (both + (1 - share) * (1 - back)))
+            if t:
+                before, later = shares[t - 1][:len(words)], (1 - back, emit[words] * back)
+                clean, bad = (pair[i, 0] * later[0] + pair[i, 1] * later[1] for i in (0, 1))
+                scaled = weight[:len(words)] / ((1 - before) * clean + before * bad)
+                pairs += pair * [[(scaled * b) @ x for x in later] for b in (1 - before, before)]
+                back = bad / (clean + bad)
+        return np.bincount(np.concatenate(self.words[::-1]), np.concatenate(toxic), len(self.vocabulary)), pairs
+
+
+def fit_field(docs: list[list[str]], labels: np.ndarray, steps: int = 60, rate: float = 0.5, penalty: float = 1.0,
+              least_docs: int = 3) -> ToxicityModel:
+    """Maximise the probability of the documents' labels, summed over all taggings that agree with them.
+
+    A clean document has no toxic token and a toxic one has at least one, so each step
+    estimates anew which tokens of the toxic documents are to blame.  In the second half of
+    the steps, a penalty takes the weights of features to zero that explain too few labels.
+    """
+    docs, labels = [d for d in docs if d], labels[[bool(d) for d in docs]] if len(docs) else labels
     if not len(labels) or not 0 < labels.sum() < len(labels):
         return ToxicityModel()
-    signs = _toxic_features(docs, labels)
-    if not signs:
-        return ToxicityModel()
-    ids = {f: i for i, f in enumerate(sorted(signs))}
-    windows, tags = _windows(docs, ids, rng)
-    model = _ascend(windows, tags, ids)
-    toxic_tokens = np.array([sum(p for _, p in marginals(d, model)) for d in docs])
-    model.slope, model.offset = _calibrate(np.minimum(toxic_tokens, 3), labels)
+    chains = Chains(docs)
+    word, feature = zip(*((i, f) for i, w in enumerate(chains.vocabulary) for f in features(w)))
+    word, (feature, names) = np.array(word), pd.factorize(np.array(feature, dtype=object))
+    toxic_docs = Counter(f for d, label in zip(docs, labels) if label for f in {f for w in set(d) for f in features(w)})
+    usable = np.array([toxic_docs[f] >= least_docs for f in names])
+    theta, free = np.zeros(len(names)), np.array([-5.0, 0.0, 0.0, 0.0, 0.0])
+    seen, seen_free = np.full(len(names), 1e-6), np.full(5, 1e-6)
+    for step in range(steps):
+        pair = np.exp(free[1:].reshape(2, 2))
+        scores = free[0] + np.bincount(word, theta[feature], len(chains.vocabulary))
+        emit = np.exp(np.clip(scores, -30, 30))
+        shares, total = chains.ahead(emit, pair)
+        clean = np.minimum(np.bincount(chains.doc, (chains.sizes - 1) * free[1] - total, len(docs)), -1e-9)
+        weight = np.where(labels == 1, np.exp(clean) / -np.expm1(clean), -1.0)[chains.doc]
+        by_word, pairs = chains.expected(shares, emit, pair, weight)
+        pairs[0, 0] -= weight @ (chains.sizes - 1)
+        slope = np.bincount(feature, by_word[word], len(names)) * usable
+        slope_free = np.r_[by_word.sum(), pairs.ravel()] - [0.0, *free[1:]]
+        seen += slope ** 2
+        seen_free += slope_free ** 2
+        pace = rate / np.sqrt(seen)
+        theta = np.maximum(theta + pace * (slope - (penalty if 2 * step >= steps else 0)), 0)
+        free += rate * slope_free / np.sqrt(seen_free)
+    weights = {names[i]: float(theta[i]) for i in np.flatnonzero(theta)}
+    model = ToxicityModel(weights, float(free[0]), tuple(map(tuple, free[1:].reshape(2, 2).tolist())))
+    model.slope, model.offset = _calibrate(np.array([_amount(marginals(d, model)) for d in docs]), labels)
     return model
 
 
-def _toxic_features(docs: list[list[str]], labels: np.ndarray) -> set[str]:
-    """Features with nine in ten documents toxic, in more of them than chance explains."""
-    inside = (Counter(), Counter())
-    for words, label in zip(docs, labels):
-        inside[label].update({f for w in set(words) for f in features(w)})
-    rate = labels.mean()
-    needed = log(len(inside[1]) + 1) + 3
-    return {f for f, n in inside[1].items() if n >= 9 * inside[0][f] and n * log(1 / rate) >= needed}
-
-
-def _windows(docs, ids: dict[str, int], rng, length: int = 40, most: int = 6000):
-    """Token windows for training: feature ids (padded) and tags; one random window a document and one at each toxic token."""
-    found, tags = [], []
-    for words in docs:
-        known = {w: own for w in set(words) if (own := [ids[f] for f in features(w) if f in ids])}
-        of = [known.get(w, []) for w in words]
-        starts = [int(rng.integers(0, max(1, len(words) - length + 1)))] + [max(0, i - length // 2) for i, f in enumerate(of) if f][:5]
-        for s in starts:
-            row = np.full((length, 4), len(ids))
-            for t, f in enumerate(of[s:s + length]):
-                row[t, :len(f)] = f
-            found.append(row)
-            tags.append(row[:, 0] < len(ids))
-    pick = rng.permutation(len(found))[:most]
-    return np.array(found)[pick], np.array(tags)[pick].astype(int)
-
-
-def _ascend(windows: np.ndarray, tags: np.ndarray, ids: dict[str, int], steps: int = 80, rate: float = 0.3) -> ToxicityModel:
-    """Maximise the tags' penalised conditional likelihood by gradient steps, all windows in lockstep."""
-    n, length, _ = windows.shape
-    theta, pairs, bias = np.zeros(len(ids) + 1), np.zeros((2, 2)), -3.0
-    memory = np.zeros(len(ids)), np.zeros((2, 2)), 0.0
-    for _ in range(steps):
-        score = np.zeros((n, length, 2))
-        score[:, :, 1] = theta[windows].sum(2) + bias
-        p, both = _lockstep(np.exp(np.clip(score, -30, 30)), np.exp(pairs))
-        gap = tags - p
-        g_theta = np.bincount(windows.ravel(), np.repeat(gap.ravel(), 4), len(ids) + 1)[:-1] / n - 1e-4 * theta[:-1]
-        seen = np.bincount((2 * tags[:, :-1] + tags[:, 1:]).ravel(), minlength=4).reshape(2, 2)
-        g_pairs = (seen - both) / n - 1e-2 * pairs
-        g_bias = gap.sum() / n
-        memory = tuple(m + g * g for m, g in zip(memory, (g_theta, g_pairs, g_bias)))
-        theta[:-1] += rate * g_theta / np.sqrt(memory[0] + 1e-12)
-        pairs += rate * g_pairs / np.sqrt(memory[1] + 1e-12)
-        bias += rate * g_bias / np.sqrt(memory[2] + 1e-12)
-    return ToxicityModel({f: float(theta[i]) for f, i in ids.items()}, float(bias), tuple(map(tuple, pairs.tolist())))
-
-
-def _lockstep(emit: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginals of tag 1, and expected counts of tag pairs, over windows of equal length."""
-    n, length, _ = emit.shape
-    ahead, back = np.empty_like(emit), np.ones_like(emit)
-    ahead[:, 0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
-    for t in range(1, length):
-        a = ahead[:, t - 1] @ pair * emit[:, t]
-        ahead[:, t] = a / a.sum(1, keepdims=True)
-    for t in range(length - 2, -1, -1):
-        b = (back[:, t + 1] * emit[:, t + 1]) @ pair.T
-        back[:, t] = b / b.sum(1, keepdims=True)
-    p = ahead * back
-    both = ahead[:, :-1, :, None] * pair * (emit * back)[:, 1:, None, :]
-    return (p / p.sum(2, keepdims=True))[:, :, 1], (both / both.sum((2, 3), keepdims=True)).sum((0, 1))
+def _amount(found: list[tuple[int, float]]) -> float:
+    """Grows with the expected number of toxic tokens, without a bound."""
+    return log1p(sum(p for _, p in found))
 
 
 def _calibrate(amounts: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -210,14 +226,13 @@ def toxic_spans(text: Column, model: ToxicityModel, least: float = 0.5) -> Colum
         starts = {f[:4] for f in model.weights}
         scores, spans = [], []
         for text in texts:
-            lower = (text or "").lower()
-            words = WORDS.findall(lower)
+            text = text or ""
+            words = tokens(text)
             found = marginals(words, model) if any((w + " ")[:4] in starts for w in set(words)) else []
-            amount = min(3.0, sum(p for _, p in found))
-            scores.append(1 / (1 + exp(-model.slope * amount - model.offset)))
+            scores.append(1 / (1 + exp(min(700.0, -model.slope * _amount(found) - model.offset))))
             sure = {i: p for i, p in found if p >= least}
             spans.append([{"start": m.start(), "end": m.end(), "probability": sure[i]}
-                          for i, m in enumerate(WORDS.finditer(lower)) if i in sure] if sure else [])
+                          for i, m in enumerate(WORDS.finditer(text)) if i in sure] if sure else [])
         return pd.DataFrame({"score": scores, "spans": spans})
 
     return tag(text)
