@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import chain
 from math import exp, log1p
 
 import numpy as np
@@ -68,9 +69,9 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", m
 
 def _one_of_each_copy(texts: list[str], labels: list[int]) -> tuple[list, list]:
     """Token lists without near copies, whose shared words would all look like signs of their common label."""
-    seen, kept, marks = set(), [], []
+    seen, kept, marks, known = set(), [], [], {}
     for text, label in zip(texts, labels):
-        words = tokens(text)
+        words = [known.setdefault(w, w) for w in tokens(text)]  # one string for all places of a word
         codes = pd.util.hash_array(np.array(words or [""], dtype=object), categorize=False)
         runs = codes[2:] + codes[1:-1] * np.uint64(3) + codes[:-2] * np.uint64(5) if len(codes) > 2 else codes
         signs = {(k, int((runs * np.uint64(m)).min())) for k, m in enumerate((1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))}
@@ -85,13 +86,17 @@ class Chains:
     """Documents as chains of at most ``length`` tokens, longest first, for passes in lockstep."""
 
     def __init__(self, docs: list[list[str]], length: int = 64):
-        number, self.vocabulary = pd.factorize(np.array([w for d in docs for w in d], dtype=object))
         sizes = np.array([len(d) for d in docs])
+        number, self.vocabulary = pd.factorize(np.fromiter(chain.from_iterable(docs), object, sizes.sum()))
         begins = np.cumsum(sizes) - sizes
         cuts = [(min(length, n - k), doc, begin + k) for doc, (begin, n) in enumerate(zip(begins, sizes)) for k in range(0, n, length)]
         self.sizes, self.doc, start = np.array(sorted(cuts, key=lambda c: -c[0]), int).T
         rows = [int(np.searchsorted(-self.sizes, -t, side="right")) for t in range(1, self.sizes[0] + 1)]
-        self.words = [number[start[:n] + t] for t, n in enumerate(rows)]
+        # All words in one array, last positions first; ``words`` are views of it by position.
+        self.all_words, ends = np.empty(len(number), np.int64), np.cumsum(rows[::-1])[::-1]
+        self.words = [self.all_words[end - n:end] for end, n in zip(ends, rows)]
+        for t, words in enumerate(self.words):
+            words[:] = number[start[:len(words)] + t]
 
     def ahead(self, emit: np.ndarray, pair: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Toxic share of the forward values by position, and the log of each chain's sum over all taggings."""
@@ -106,19 +111,20 @@ class Chains:
 
     def expected(self, shares: list[np.ndarray], emit: np.ndarray, pair: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected toxic tags by word, and expected tag pairs, with a weight for each chain."""
-        toxic, pairs, back = [], np.zeros((2, 2)), np.zeros(0)
+        toxic, done, pairs, back = np.empty(len(self.all_words)), 0, np.zeros((2, 2)), np.zeros(0)
         for t in range(len(self.words) - 1, -1, -1):
             words, share = self.words[t], shares[t]
             back = np.concatenate([back, np.full(len(words) - len(back), 0.5)])
             both = share * back
-            toxic.append(weight[:len(words)] * both / (both + (1 - share) * (1 - back)))
+            toxic[done:done + len(words)] = weight[:len(words)] * both / (both + (1 - share) * (1 - back))
+            done += len(words)
             if t:
                 before, later = shares[t - 1][:len(words)], (1 - back, emit[words] * back)
                 clean, bad = (pair[i, 0] * later[0] + pair[i, 1] * later[1] for i in (0, 1))
                 scaled = weight[:len(words)] / ((1 - before) * clean + before * bad)
                 pairs += pair * [[(scaled * b) @ x for x in later] for b in (1 - before, before)]
                 back = bad / (clean + bad)
-        return np.bincount(np.concatenate(self.words[::-1]), np.concatenate(toxic), len(self.vocabulary)), pairs
+        return np.bincount(self.all_words, toxic, len(self.vocabulary)), pairs
 
 
 def fit_field(docs: list[list[str]], labels: np.ndarray, steps: int = 60, rate: float = 0.5, penalty: float = 1.0,
@@ -133,8 +139,8 @@ def fit_field(docs: list[list[str]], labels: np.ndarray, steps: int = 60, rate:
     if not len(labels) or not 0 < labels.sum() < len(labels):
         return ToxicityModel()
     chains = Chains(docs)
-    word, feature = zip(*((i, f) for i, w in enumerate(chains.vocabulary) for f in features(w)))
-    word, (feature, names) = np.array(word), pd.factorize(np.array(feature, dtype=object))
+    word = np.repeat(np.arange(len(chains.vocabulary)), [len(features(w)) for w in chains.vocabulary])
+    feature, names = pd.factorize(np.fromiter((f for w in chains.vocabulary for f in features(w)), object, len(word)))
     toxic_docs = Counter(f for d, label in zip(docs, labels) if label for f in {f for w in set(d) for f in features(w)})
     usable = np.array([toxic_docs[f] >= least_docs for f in names])
     theta, free = np.zeros(len(names)), np.array([-5.0, 0.0, 0.0, 0.0, 0.0])
