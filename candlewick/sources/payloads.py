@@ -163,12 +163,17 @@ def payload_bars(payloads: DataFrame, require: str = "valid", keep: tuple[str, .
     return parsed_bars(parse_payloads(payloads), require, keep)
 
 
-def parsed_bars(parsed: DataFrame, require: str = "valid", keep: tuple[str, ...] = ("payload_id",)) -> DataFrame:
-    """``payload_bars`` for payloads already passed through ``parse_payloads``."""
+def parsed_bars(parsed: DataFrame, require: str = "valid", keep: tuple[str, ...] = ("payload_id",), every_payload: bool = False) -> DataFrame:
+    """``payload_bars`` for payloads already passed through ``parse_payloads``.
+
+    With ``every_payload``, one that gives no bar is kept as one row without a date.
+    """
     # Filtering on the generated column keeps the optimizer from pushing the
     # verdict below the parse, which would re-run from_json for every use.
     chosen = F.explode_outer(F.when(F.col(require), F.col("days"))).alias("d")
-    exploded = parsed.select(*keep, "asset", "market", chosen).filter(F.col("d").isNotNull())
+    exploded = parsed.select(*keep, "asset", "market", chosen)
+    if not every_payload:
+        exploded = exploded.filter(F.col("d").isNotNull())
     return exploded.select(*keep, *_bar_fields(F.col("d")), "asset", "market")
 
 

@@ -90,17 +90,22 @@ class BronzeIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        parsed = parse_payloads(batch).persist()
+        # Stored as flat rows: payload text takes many times its file size in memory, and one file may be one task.
+        rows = parsed_bars(parse_payloads(batch), "valid", ("payload_id", "valid", "outcome"), every_payload=True)
+        parsed_path = f"{self.state_dir}/parsed/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(parsed_path)
+        parsed = spark.read.schema(rows.schema).parquet(parsed_path)
+        bars = parsed.filter(F.col("date").isNotNull())
         updates = None
         try:
             parsed.filter(~F.col("valid")).select("payload_id", F.col("outcome").alias("reason")).write.mode("overwrite").parquet(
                 f"{self.state_dir}/quarantine/batch_id={batch_id}"
             )
-            first_id = parsed.filter(F.col("valid") & (F.size("days") > 0)).agg(F.min("payload_id")).first()[0]
+            first_id = bars.agg(F.min("payload_id")).first()[0]
             if first_id is None:
                 return
             landing = self._landing_for(batch_id)
-            updates = ranked_updates(parsed_bars(parsed, "valid"), landing, first_id).persist()
+            updates = ranked_updates(bars, landing, first_id).persist()
             counts = updates.groupBy("date").count().collect()
             spark.createDataFrame(counts, "date date, count long").write.mode("overwrite").parquet(
                 f"{self.state_dir}/loaded_per_date/batch_id={batch_id}"
@@ -117,9 +122,8 @@ class BronzeIngest:
             if expired:
                 log.info("batch %d: dropped %d expired dates", batch_id, len(expired))
         finally:
-            for used in (parsed, updates):
-                if used is not None:
-                    used.unpersist()
+            if updates is not None:
+                updates.unpersist()
 
     def flush_landing(self) -> None:
         """Move landing rows to bronze that no batch has taken, for want of a bar in the feed so far."""

@@ -133,6 +133,20 @@ def test_landing_rows_reach_bronze_whatever_the_feed_holds(spark, batches, stops
     assert spark.table(landing).count() == 0
 
 
+def test_ingest_reads_parsed_bars_from_files(spark, monkeypatch):
+    plans, rank = [], ingest.ranked_updates
+
+    def watched(bars, landing, first_id):
+        plans.append(bars._jdf.queryExecution().executedPlan().toString())
+        return rank(bars, landing, first_id)
+
+    monkeypatch.setattr(ingest, "ranked_updates", watched)
+    folder, state = tempfile.mkdtemp(prefix="landing-area-"), tempfile.mkdtemp(prefix="ingest-state-")
+    write_file(spark, folder, PAYLOADS[0], 0)
+    ingest.ingest(spark, folder, *_tables(spark, BRONZE, LANDING), state, d("2026-12-15"), 30)
+    assert len(plans) == 1 and "parquet" in plans[0] and "InMemoryTableScan" not in plans[0] and "body" not in plans[0]
+
+
 def _run_monitor(spark, build, keys, mode="update"):
     folder = tempfile.mkdtemp(prefix="landing-area-")
     for i, rows in enumerate(PAYLOADS):
