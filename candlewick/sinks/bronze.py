@@ -104,13 +104,15 @@ def upsert_partitions(spark: SparkSession, table: str, batch: DataFrame, keys: l
     ``stage``: partitions built before are loaded as they are.  Returns the touched dates.
     """
     stage = stage or scratch(spark, "bronze-merge")
-    if not written(spark, stage):
+    built_before = written(spark, stage)
+    if not built_before:
         dates = [r["date"] for r in batch.select("date").distinct().collect()]
         # Stored rows are dealt by pair, which is part of the key: that suffices to join them in place.
         with setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
             merged_partitions(spark, table, batch, keys, dates).write.mode("overwrite").parquet(stage)
     rows = spark.read.schema(spark.table(table).schema).parquet(stage)
-    dates = [r["date"] for r in rows.select("date").distinct().collect()]
+    if built_before:
+        dates = [r["date"] for r in rows.select("date").distinct().collect()]
     if dates:
         _swap_in(spark, table, rows, dates)
     return dates

@@ -80,33 +80,44 @@ class BronzeIngest:
 
     def _landing_for(self, batch_id: int) -> DataFrame | None:
         """Landing rows to merge in this batch, saved aside first so a replay sees the same rows."""
+        if not self._takes_landing(batch_id):
+            return None
         saved = f"{self.state_dir}/landing_flush/batch_id={batch_id}"
         if not written(self.spark, saved):
-            # A folder without its success mark is half-written: landing still holds those rows.
-            if written(self.spark, f"{self.state_dir}/landing_flush/*"):
-                return None
             self._landing_rows().write.mode("overwrite").parquet(saved)
         return self.spark.read.schema(BAR_SCHEMA).parquet(saved)
 
+    def _takes_landing(self, batch_id: int) -> bool:
+        """Whether the landing rows are still to be merged, or were taken by this very batch before a replay."""
+        # A folder without its success mark is half-written: landing still holds those rows.
+        flushed = f"{self.state_dir}/landing_flush"
+        return written(self.spark, f"{flushed}/batch_id={batch_id}") or not written(self.spark, f"{flushed}/*")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         # Stored as flat rows: payload text takes many times its file size in memory, and one file may be one task.
         rows = parsed_bars(parse_payloads(batch), "valid", ("payload_id", "valid", "outcome"), every_payload=True)
         parsed_path = f"{self.state_dir}/parsed/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(parsed_path)
+        # Rejected payloads lie apart from the bars, so neither is read for the other; two open files a task need no sort.
+        with B.setting(batch.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            rows.write.mode("overwrite").partitionBy("valid").parquet(parsed_path)
         parsed = spark.read.schema(rows.schema).parquet(parsed_path)
-        bars = parsed.filter(F.col("date").isNotNull())
+        bars = parsed.filter(F.col("valid") & F.col("date").isNotNull())
         updates = None
         try:
             parsed.filter(~F.col("valid")).select("payload_id", F.col("outcome").alias("reason")).write.mode("overwrite").parquet(
                 f"{self.state_dir}/quarantine/batch_id={batch_id}"
             )
-            first_id = bars.agg(F.min("payload_id")).first()[0]
-            if first_id is None:
-                return
-            landing = self._landing_for(batch_id)
+            landing = first_id = None
+            if self._takes_landing(batch_id):
+                first_id = bars.agg(F.min("payload_id")).first()[0]
+                if first_id is None:
+                    return
+                landing = self._landing_for(batch_id)
             updates = ranked_updates(bars, landing, first_id).persist()
             counts = updates.groupBy("date").count().collect()
+            if not counts:
+                return
             spark.createDataFrame(counts, "date date, count long").write.mode("overwrite").parquet(
                 f"{self.state_dir}/loaded_per_date/batch_id={batch_id}"
             )

@@ -147,6 +147,36 @@ def test_ingest_reads_parsed_bars_from_files(spark, monkeypatch):
     assert len(plans) == 1 and "parquet" in plans[0] and "InMemoryTableScan" not in plans[0] and "body" not in plans[0]
 
 
+def test_ingest_reads_parsed_bars_once_a_batch(spark, monkeypatch):
+    seen, rank = [], ingest.ranked_updates
+
+    def watched(bars, landing, first_id):
+        seen.append((first_id, "PartitionFilters: [isnotnull(valid" in bars._jdf.queryExecution().executedPlan().toString()))
+        return rank(bars, landing, first_id)
+
+    monkeypatch.setattr(ingest, "ranked_updates", watched)
+    folder, state = tempfile.mkdtemp(prefix="landing-area-"), tempfile.mkdtemp(prefix="ingest-state-")
+    for i, rows in enumerate(PAYLOADS):
+        write_file(spark, folder, rows, i)
+    ingest.ingest(spark, folder, *_tables(spark, BRONZE, LANDING), state, d("2026-12-15"), 30, max_files_per_trigger=1)
+    # Only the batch that merges landing rows looks for the first payload; rejected payloads are never read with the bars.
+    assert seen == [(2, True), (None, True), (None, True)]
+
+
+def test_replayed_batches_give_the_same_table(spark):
+    as_of, state = d("2026-12-15"), tempfile.mkdtemp(prefix="ingest-state-")
+    bronze, landing = _tables(spark, BRONZE, LANDING)
+    job = ingest.BronzeIngest(spark, bronze, landing, state, as_of, 30)
+    # A payload without a body and one that came twice, both made up for the test.
+    batches = [[payload(0, None, 0)], PAYLOADS[0] + PAYLOADS[0][1:2], PAYLOADS[1]]
+    for i, rows in enumerate(batches):
+        for _ in range(2):
+            job(spark.createDataFrame(rows, PAYLOAD_SCHEMA), i)
+    assert_same_rows(spark_rows(B.read_bars_table(spark, bronze)), expected_bronze(BRONZE, LANDING, [p for b in batches for p in b], as_of, 30))
+    assert spark.table(landing).count() == 0
+    assert sorted(tuple(r) for r in ingest.quarantined(spark, state).collect()) == [(0, "null_body"), (1, "note"), (5, "not_json"), (6, "long_code")]
+
+
 def _run_monitor(spark, build, keys, mode="update"):
     folder = tempfile.mkdtemp(prefix="landing-area-")
     for i, rows in enumerate(PAYLOADS):
