op6_decontamination: leave texts where they lie when looking for benchmark windows

Symptom: the search for benchmark windows shuffled more than its whole input.
Evidence: on 0.51 GB, 563 of 576 MB shuffled were the texts of all documents, dealt by key only to pick those that share a fingerprint with the benchmark.
Fix: texts are picked by a broadcast list of hash groups that hold a suspect text, at most 1,048,576 numbers at any data size. A text that only shares a suspect's group is searched too, and holds no window.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 530 -> 425 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 3500 -> 2828 s, shuffle 7.00 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 46 -> 61 s, peak JVM execution memory of a task 306 -> 168 MB; with hot keys, at 0.6 GB of input CPU 274 -> 245 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -18,6 +18,7 @@ from candlewick.llm.batches import small, stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
+GROUPS = 1 << 20
 
 
 def exact_words(text: Column) -> Column:
@@ -87,6 +88,11 @@ def _text_key(text: Column) -> Column:
     return F.xxhash64(text, F.length(text))
 
 
+def _group(text_key: Column) -> Column:
+    """One of a fixed number of groups of texts, so that a list of groups stays small however many texts there are."""
+    return F.pmod(text_key, F.lit(GROUPS))
+
+
 def _match(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str, item_text_col: str) -> tuple[DataFrame, DataFrame]:
     """All texts (text_key, n_words, suspect), and those with benchmark windows (text_key, n_hit, item_ids)."""
     pages = docs.select(F.col(text_col).alias("text"))
@@ -105,7 +111,9 @@ def _match(docs: DataFrame, benchmark: DataFrame, text_col: str, item_col: str,
     texts = stored(marked.join(small(marks), "mark", "left").groupBy("text_key").agg(
         F.first("n_words").cast("long").alias("n_words"), F.max("known").alias("suspect")), "texts")
 
-    close = pages.select(text_key, "text").join(texts.where("suspect").select("text_key"), "text_key", "left_semi")
+    # Texts are picked by group where they lie, not shuffled: the few that only share a suspect's group hold no window anyway.
+    suspects = texts.where("suspect").select(_group(F.col("text_key")).alias("group")).distinct()
+    close = pages.select(text_key, "text").withColumn("group", _group(F.col("text_key"))).join(F.broadcast(suspects), "group", "left_semi")
     close = close.select("text_key", exact_words(F.col("text")).alias("words"))
     spans = close.select("text_key", F.explode_outer(F.concat(*[_runs(F.col("words"), n) for n in [*short, WINDOW]])).alias("w"))
     hits = spans.select("text_key", "w.*").join(small(of_items.select("a", "b").distinct()), ["a", "b"])
