op6_decontamination: fingerprint only where a whole window begins

Symptom: most of the search for benchmark windows went through texts that hold none.
Evidence: of 47,257 texts in 0.10 GB, 21,125 were suspects and 1,246 held a window. Behind a text's last window the hashed runs lack words, so texts matched that only end in the same word as a benchmark item.
Fix: fingerprints are taken only where ten words follow. Any shared window still has the same fingerprint in both texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 530 -> 425 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 139 -> 139 MB; at 6 GB of input CPU 3500 -> 2828 s, shuffle 7.00 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 46 -> 61 s, peak JVM execution memory of a task 306 -> 168 MB; with hot keys, at 0.6 GB of input CPU 274 -> 245 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -32,11 +32,13 @@ def _coarse_words(text: Column) -> Column:
 
 
 def fingerprints(words: Column, short: list[int]) -> Column:
-    """The winnowed hashes of a word array, and the hashes of all its runs of each ``short`` length."""
+    """The winnowed hashes of a word array, one for each ten-word window, and the hashes of all its runs of each ``short`` length."""
     hashed = F.transform(words, lambda w: F.xxhash64(w))
     # Four of the eight words stand for a run: fewer look-ups, and extension checks every word.
     runs = _bound(hashed, lambda h: F.transform(h, lambda a, i: F.xxhash64(a, *[F.get(h, i + k) for k in (2, 5, 7)])))
     least = _bound(runs, lambda r: F.transform(r, lambda a, i: F.least(a, F.get(r, i + 1), F.get(r, i + 2))))
+    # Behind the last window, runs lack words: there, texts would match that only end in the same word.
+    least = F.slice(least, F.lit(1), F.greatest(F.size(words) - (WINDOW - 1), F.lit(0)))
     whole = [F.transform(_runs(words, n), lambda r: r.a) for n in short]
     return F.array_distinct(F.concat(least, *whole))
 
